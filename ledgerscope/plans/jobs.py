@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, reconcile as by_id
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
-from ledgerscope.plans import audit
+from ledgerscope.plans import audit, ingest, loading
 from ledgerscope.plans.outputs import job_folder
-from ledgerscope.sources.tables import read_bank, read_ledger
+from ledgerscope.sources import uploads
+from ledgerscope.sources.tables import read_bank, read_ledger, read_uploads
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -238,3 +239,28 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
     return audit.audit_valid_rows(ledger, bank, job_folder(spark, "audit_valid_rows", tables_dir))
+
+
+# Uploaded files
+
+
+def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.read_transactions(read_uploads(spark, tables_dir))
+
+
+def schema_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.schema_violations(read_uploads(spark, tables_dir))
+
+
+def load_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.load_data(read_uploads(spark, tables_dir))
+
+
+def run_audit_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_folder(spark, "run_audit_from_uploads", tables_dir)
+    return loading.run_audit_from_uploads(read_uploads(spark, tables_dir), out)
+
+
+def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = job_folder(spark, "ingest_uploads", tables_dir)
+    return ingest.ingest_uploads(read_uploads(spark, tables_dir), state)
