@@ -23,20 +23,43 @@ from ledgerscope.schema import (
 )
 
 
-def _duplicate_groups(df: DataFrame) -> DataFrame:
-    """Groups of two or more rows, with the size and the values of the lowest row_id.
+def group_sizes(df: DataFrame) -> DataFrame:
+    """Every (Date, Amount, Description) group with its size and the values of its lowest row_id.
 
     Count and min(struct) both aggregate partially before the shuffle, so even a key holding a
-    large share of the table sends one row per map task.
+    large share of the table sends one row per map task. Both are also mergeable: sizes add
+    and minimums take the minimum, so groups of separate batches fold into the groups of
+    their union (see ``merge_group_sizes``).
     """
     first = F.struct(
         F.col(ROW_ID), F.col(TRANSACTION_ID), F.col(DATE), F.col(AMOUNT), F.col(DESCRIPTION)
     )
-    return (
-        df.groupBy(*DUPLICATE_KEY)
-        .agg(F.count(F.lit(1)).alias("group_size"), F.min(first).alias("_first"))
-        .filter(F.col("group_size") > 1)
+    return df.groupBy(*DUPLICATE_KEY).agg(
+        F.count(F.lit(1)).alias("group_size"), F.min(first).alias("_first")
+    )
+
+
+def merge_group_sizes(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Fold group rows of several batches (``by`` names extra key columns such as a source)."""
+    return groups.groupBy(*by, *DUPLICATE_KEY).agg(
+        F.sum("group_size").cast("long").alias("group_size"), F.min("_first").alias("_first")
+    )
+
+
+def group_findings(groups: DataFrame, kind: tuple[str, str, str]) -> DataFrame:
+    """One finding per group of two or more rows, with the values of its lowest row_id."""
+    firsts = groups.filter(F.col("group_size") > 1).select(
+        F.col("_first.Transaction_ID").alias(TRANSACTION_ID),
+        F.col("_first.Date").alias(DATE),
+        F.col("_first.Amount").alias(AMOUNT),
+        F.col("_first.Description").alias(DESCRIPTION),
     )
+    return as_findings(firsts, kind)
+
+
+def _duplicate_groups(df: DataFrame) -> DataFrame:
+    """Groups of two or more rows, with the size and the values of the lowest row_id."""
+    return group_sizes(df).filter(F.col("group_size") > 1)
 
 
 def duplicate_rows(ledger: DataFrame, bank: DataFrame) -> DataFrame:
@@ -58,13 +81,6 @@ def duplicate_rows(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 def duplicate_findings(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """One finding per duplicate group, carrying the values of the group's lowest row_id."""
 
-    def findings_of(df: DataFrame, kind: tuple[str, str, str]) -> DataFrame:
-        firsts = _duplicate_groups(df).select(
-            F.col("_first.Transaction_ID").alias(TRANSACTION_ID),
-            F.col("_first.Date").alias(DATE),
-            F.col("_first.Amount").alias(AMOUNT),
-            F.col("_first.Description").alias(DESCRIPTION),
-        )
-        return as_findings(firsts, kind)
-
-    return findings_of(ledger, DUPLICATE_IN_LEDGER).unionByName(findings_of(bank, DUPLICATE_IN_BANK))
+    return group_findings(group_sizes(ledger), DUPLICATE_IN_LEDGER).unionByName(
+        group_findings(group_sizes(bank), DUPLICATE_IN_BANK)
+    )

@@ -56,7 +56,7 @@ def match_by_id(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
-def _id_side_counts(ledger: DataFrame, bank: DataFrame, include_null: bool) -> DataFrame:
+def id_side_counts(ledger: DataFrame, bank: DataFrame, include_null: bool) -> DataFrame:
     """Rows per ID on each side, from one union and one partially aggregated shuffle.
 
     Only the ID column is shuffled, and each map task sends at most one row per ID, so a hot
@@ -72,7 +72,7 @@ def _id_side_counts(ledger: DataFrame, bank: DataFrame, include_null: bool) -> D
     )
 
 
-def _counts_to_statuses(per_id: DataFrame) -> DataFrame:
+def counts_to_statuses(per_id: DataFrame) -> DataFrame:
     totals = per_id.agg(
         F.coalesce(F.sum(F.col("n_ledger") * F.col("n_bank")), F.lit(0)).cast("long").alias("both"),
         F.coalesce(F.sum(F.when(F.col("n_bank") == 0, F.col("n_ledger"))), F.lit(0))
@@ -87,12 +87,12 @@ def _counts_to_statuses(per_id: DataFrame) -> DataFrame:
 
 def match_counts(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """Matched pairs ('both', m * n per ID) and one-sided rows; null IDs are not counted."""
-    return _counts_to_statuses(_id_side_counts(ledger, bank, include_null=False))
+    return counts_to_statuses(id_side_counts(ledger, bank, include_null=False))
 
 
 def match_counts_as_written(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """As ``match_counts``, with every null ID equal to every other null ID."""
-    return _counts_to_statuses(_id_side_counts(ledger, bank, include_null=True))
+    return counts_to_statuses(id_side_counts(ledger, bank, include_null=True))
 
 
 def ledger_only(ledger: DataFrame, bank: DataFrame) -> DataFrame:
