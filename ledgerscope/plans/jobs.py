@@ -126,8 +126,14 @@ def bank_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fuzzy.bank_match_status(ledger, bank, fuzzy.fuzzy_candidates(ledger, bank))
 
 
+def _with_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Inputs plus the description-match candidates, checkpointed once for the branches using them."""
+    ledger, bank = _inputs(spark, tables_dir)
+    return ledger, bank, audit.shared_candidates(ledger, bank)
+
+
 def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.reconcile(*_inputs(spark, tables_dir))
+    return audit.reconcile(*_with_candidates(spark, tables_dir))
 
 
 # Duplicates and amounts
@@ -195,28 +201,30 @@ def approx_high_risk_transactions(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def all_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.five_checks(*_inputs(spark, tables_dir))
+    return audit.five_checks(*_with_candidates(spark, tables_dir))
 
 
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.audit_report(audit.five_checks(*_inputs(spark, tables_dir)))
+    return rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir)))
 
 
 def findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.findings_summary(rep.audit_report(audit.five_checks(*_inputs(spark, tables_dir))))
+    return rep.findings_summary(rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir))))
 
 
 def findings_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.findings_hierarchy(rep.audit_report(audit.five_checks(*_inputs(spark, tables_dir))))
+    return rep.findings_hierarchy(rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir))))
 
 
 def check_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.check_counts(*_inputs(spark, tables_dir))
+    return audit.check_counts(*_with_candidates(spark, tables_dir))
 
 
 def multi_type_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, bank = _inputs(spark, tables_dir)
-    return rep.multi_type_transactions(audit.deterministic_findings(ledger, bank, include_benford=False))
+    ledger, bank, candidates = _with_candidates(spark, tables_dir)
+    return rep.multi_type_transactions(
+        audit.deterministic_findings(ledger, bank, candidates, include_benford=False)
+    )
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
