@@ -126,13 +126,13 @@ def fuzzy_best_match(candidates: DataFrame) -> DataFrame:
 
 def ledger_unmatched(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
     """'Ledger Unmatched' findings: ID-less ledger rows that no bank row resembles in the window."""
-    matched = candidates.select(F.col("row_id_ledger").alias(ROW_ID))
+    matched = candidates.select(F.col("row_id_ledger").alias(ROW_ID)).distinct()
     return as_findings(idless(ledger).join(matched, ROW_ID, "left_anti"), LEDGER_UNMATCHED)
 
 
 def bank_unmatched_idless(bank: DataFrame, candidates: DataFrame) -> DataFrame:
     """'Bank Only' findings for ID-less bank rows that are no ledger row's candidate."""
-    matched = candidates.select(F.col("row_id_bank").alias(ROW_ID))
+    matched = candidates.select(F.col("row_id_bank").alias(ROW_ID)).distinct()
     return as_findings(idless(bank).join(matched, ROW_ID, "left_anti"), BANK_ONLY)
 
 

@@ -29,31 +29,44 @@ def _with_id(df: DataFrame) -> DataFrame:
     return df.filter(F.col(TRANSACTION_ID).isNotNull())
 
 
+_SIDE_TYPES = {ROW_ID: "bigint", DATE: "timestamp_ntz", AMOUNT: "double", DESCRIPTION: "string"}
+
+
+def _absent_side(suffix: str) -> list:
+    """Null columns standing for the side a one-sided row does not have."""
+    return [F.lit(None).cast(t).alias(f"{c}_{suffix}") for c, t in _SIDE_TYPES.items()]
+
+
+def _ids(df: DataFrame) -> DataFrame:
+    """Distinct non-null IDs of one side; partial aggregation sends one row per ID and task."""
+    return _with_id(df).select(TRANSACTION_ID).distinct()
+
+
 def match_by_id(ledger: DataFrame, bank: DataFrame) -> DataFrame:
-    """Full outer equi-join on the ID with both sides' columns and a match status.
+    """Full outer match on the ID with both sides' columns and a match status.
 
     An ID on m ledger and n bank rows gives m * n 'both' rows; one-sided rows carry nulls for
-    the other side. Only rows with a non-null ID take part.
+    the other side. Only rows with a non-null ID take part. The full outer join is planned as
+    an inner join plus two anti joins against distinct IDs: adaptive execution can split a
+    skewed key in inner and anti joins but not in a full outer join, so an ID holding a large
+    share of the rows is spread over several tasks.
     """
-    side_cols = (ROW_ID, DATE, AMOUNT, DESCRIPTION)
+    side_cols = tuple(_SIDE_TYPES)
     left = _with_id(ledger).select(
         TRANSACTION_ID, *[F.col(c).alias(f"{c}_ledger") for c in side_cols]
     )
     right = _with_id(bank).select(
         TRANSACTION_ID, *[F.col(c).alias(f"{c}_bank") for c in side_cols]
     )
-    joined = left.join(right, TRANSACTION_ID, "full_outer")
-    status = (
-        F.when(F.col("row_id_ledger").isNull(), F.lit("right_only"))
-        .when(F.col("row_id_bank").isNull(), F.lit("left_only"))
-        .otherwise(F.lit("both"))
+    out = (TRANSACTION_ID, *[f"{c}_ledger" for c in side_cols], *[f"{c}_bank" for c in side_cols])
+    both = left.join(right, TRANSACTION_ID, "inner").select(*out, F.lit("both").alias("match_status"))
+    left_only = left.join(_ids(bank), TRANSACTION_ID, "left_anti").select(
+        TRANSACTION_ID, *[f"{c}_ledger" for c in side_cols], *_absent_side("bank"), F.lit("left_only").alias("match_status")
     )
-    return joined.select(
-        TRANSACTION_ID,
-        *[f"{c}_ledger" for c in side_cols],
-        *[f"{c}_bank" for c in side_cols],
-        status.alias("match_status"),
+    right_only = right.join(_ids(ledger), TRANSACTION_ID, "left_anti").select(
+        TRANSACTION_ID, *_absent_side("ledger"), *[f"{c}_bank" for c in side_cols], F.lit("right_only").alias("match_status")
     )
+    return both.unionByName(left_only).unionByName(right_only)
 
 
 def id_side_counts(ledger: DataFrame, bank: DataFrame, include_null: bool) -> DataFrame:
@@ -97,15 +110,13 @@ def match_counts_as_written(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 
 def ledger_only(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """'Ledger Only' findings: ledger rows whose non-null ID is on no bank row."""
-    bank_ids = _with_id(bank).select(TRANSACTION_ID)
-    rows = _with_id(ledger).join(bank_ids, TRANSACTION_ID, "left_anti")
+    rows = _with_id(ledger).join(_ids(bank), TRANSACTION_ID, "left_anti")
     return as_findings(rows, LEDGER_ONLY)
 
 
 def bank_only(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """'Bank Only' findings: bank rows whose non-null ID is on no ledger row."""
-    ledger_ids = _with_id(ledger).select(TRANSACTION_ID)
-    rows = _with_id(bank).join(ledger_ids, TRANSACTION_ID, "left_anti")
+    rows = _with_id(bank).join(_ids(ledger), TRANSACTION_ID, "left_anti")
     return as_findings(rows, BANK_ONLY)
 
 
@@ -121,10 +132,10 @@ def _null_id_rows_unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 def reconcile_as_written(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """One-sided findings with null IDs equal to each other and no description match."""
-    ledger_rows = _with_id(ledger).join(
-        _with_id(bank).select(TRANSACTION_ID), TRANSACTION_ID, "left_anti"
-    ).unionByName(_null_id_rows_unmatched(ledger, bank))
-    bank_rows = _with_id(bank).join(
-        _with_id(ledger).select(TRANSACTION_ID), TRANSACTION_ID, "left_anti"
-    ).unionByName(_null_id_rows_unmatched(bank, ledger))
+    ledger_rows = _with_id(ledger).join(_ids(bank), TRANSACTION_ID, "left_anti").unionByName(
+        _null_id_rows_unmatched(ledger, bank)
+    )
+    bank_rows = _with_id(bank).join(_ids(ledger), TRANSACTION_ID, "left_anti").unionByName(
+        _null_id_rows_unmatched(bank, ledger)
+    )
     return as_findings(ledger_rows, LEDGER_ONLY).unionByName(as_findings(bank_rows, BANK_ONLY))
