@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("ledgerscope.operators", "ledgerscope.plans", "ledgerscope.sources")
+_PACKAGES = ("ledgerscope.operators", "ledgerscope.plans", "ledgerscope.sources", "ledgerscope.streaming")
 
 
 def oracle_queries() -> dict[str, str]:

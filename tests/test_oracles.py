@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same, duck
 from ledgerscope.oracles import oracle_queries
 from ledgerscope.plans import jobs
+from ledgerscope.streaming import jobs as streams
 
 ORACLES = oracle_queries()
 
@@ -15,4 +16,5 @@ ORACLES = oracle_queries()
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
-    assert_same(getattr(jobs, name)(spark, tables), duck(ORACLES[name], tables))
+    job = getattr(streams, name) if name.startswith("stream_") else getattr(jobs, name)
+    assert_same(job(spark, tables), duck(ORACLES[name], tables))
