@@ -37,7 +37,15 @@ from ledgerscope.schema import (
     TRANSACTION_ID,
     as_findings,
 )
-from ledgerscope.streaming.storage import BATCH, BatchTable, MergeableTable, min_by_key, sum_by
+from ledgerscope.streaming.storage import (
+    BATCH,
+    DEFAULT_COMPACT_EVERY,
+    BatchTable,
+    MergeableTable,
+    latest_snapshot,
+    min_by_key,
+    sum_by,
+)
 
 ROWS_SCHEMA = "source string, row_id bigint, Date timestamp_ntz, Amount double, Description string, Transaction_ID string"
 SOURCES = ("ledger", "bank")
@@ -101,26 +109,52 @@ class IdTally:
 
 
 class OneSidedIds:
-    """ID-bearing rows kept until read against the ID tally: which IDs have no counterpart."""
+    """ID-bearing rows kept until read against the ID tally: which IDs have no counterpart.
+
+    Row counts per ID only grow, so a row whose ID has been seen on both sides can never be a
+    finding again. Every ``compact_every`` batches the rows still one-sided are written as a
+    snapshot and later reads start from it, so the kept rows shrink to the unmatched ones
+    plus the recent batches instead of growing with the whole history.
+    """
 
-    def __init__(self, folder: str, tally: IdTally):
+    def __init__(self, folder: str, tally: IdTally, compact_every: int = DEFAULT_COMPACT_EVERY):
         self.rows = BatchTable(f"{folder}/rows", ROWS_SCHEMA, partition_by=("source",))
+        self.snapshots = f"{folder}/snapshots"
         self.tally = tally
+        self.compact_every = compact_every
 
     def update(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> None:
         self.rows.write(_tagged(ledger, bank).filter(F.col(TRANSACTION_ID).isNotNull()), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = ledger.sparkSession
+            self._one_sided(spark, batch_id).drop("n_ledger", "n_bank").write.mode("overwrite").parquet(
+                f"{self.snapshots}/{batch_id}"
+            )
 
-    def findings(self, spark: SparkSession) -> DataFrame:
-        """'Ledger Only' and 'Bank Only' findings over every row seen so far.
+    def _one_sided(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Stored rows whose ID has no row on the other side, as of batch ``upto``.
 
-        One join of the stored rows with the per-ID tally; a very common ID meets a single
-        tally row, which adaptive execution splits across tasks when it is skewed.
+        One left join of the kept rows with the per-ID tally; a very common ID meets a single
+        tally row, and adaptive execution splits the skewed side across tasks.
         """
-        per_id = self.tally.per_id(spark)
-        rows = self.rows.read(spark).join(per_id, TRANSACTION_ID, "inner")
-        ledger = rows.filter((F.col("source") == "ledger") & (F.col("n_bank") == 0))
-        bank = rows.filter((F.col("source") == "bank") & (F.col("n_ledger") == 0))
-        return as_findings(ledger, LEDGER_ONLY).unionByName(as_findings(bank, BANK_ONLY))
+        snap = latest_snapshot(spark, self.snapshots, upto)
+        rows = self.rows.read(spark, after=snap, upto=upto).drop(BATCH)
+        if snap is not None:
+            rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{self.snapshots}/{snap}").unionByName(rows)
+        per_id = self.tally.table.current(spark, upto=upto)
+        joined = rows.join(per_id, TRANSACTION_ID, "left")
+        # An ID the tally has not counted yet has no known counterpart, so its rows are kept.
+        n_bank, n_ledger = F.coalesce(F.col("n_bank"), F.lit(0)), F.coalesce(F.col("n_ledger"), F.lit(0))
+        return joined.filter(
+            ((F.col("source") == "ledger") & (n_bank == 0)) | ((F.col("source") == "bank") & (n_ledger == 0))
+        )
+
+    def findings(self, spark: SparkSession) -> DataFrame:
+        """'Ledger Only' and 'Bank Only' findings over every row seen so far."""
+        rows = self._one_sided(spark)
+        return as_findings(rows.filter(F.col("source") == "ledger"), LEDGER_ONLY).unionByName(
+            as_findings(rows.filter(F.col("source") == "bank"), BANK_ONLY)
+        )
 
 
 class DuplicateGroups:

@@ -96,18 +96,9 @@ class MergeableTable:
             folded = self.current(spark, upto=batch_id)
             folded.write.mode("overwrite").parquet(f"{self.snapshots}/{batch_id}")
 
-    def _snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        done = [
-            int(name)
-            for name in subfolders(spark, self.snapshots)
-            if name.isdigit() and exists(spark, f"{self.snapshots}/{name}/_SUCCESS")
-        ]
-        done = [b for b in done if upto is None or b <= upto]
-        return max(done) if done else None
-
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The folded table as of batch ``upto`` (default: every batch written so far)."""
-        snap = self._snapshot(spark, upto)
+        snap = latest_snapshot(spark, self.snapshots, upto)
         recent = self.partials.read(spark, after=snap, upto=upto).drop(BATCH)
         if snap is not None:
             base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/{snap}")
@@ -115,6 +106,17 @@ class MergeableTable:
         return self.merge(recent).select(*[f.name for f in self.schema.fields])
 
 
+def latest_snapshot(spark: SparkSession, folder: str, upto: int | None = None) -> int | None:
+    """Newest complete snapshot in ``folder`` (sub-folders named by batch) at or before ``upto``."""
+    done = [
+        int(name)
+        for name in subfolders(spark, folder)
+        if name.isdigit() and exists(spark, f"{folder}/{name}/_SUCCESS")
+    ]
+    done = [b for b in done if upto is None or b <= upto]
+    return max(done) if done else None
+
+
 def sum_by(keys: tuple[str, ...], values: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
     """Merge that adds ``values`` per ``keys`` (a global sum when ``keys`` is empty)."""
 

@@ -115,6 +115,20 @@ def test_replayed_batch_is_not_repeated(spark, sf0001):
     assert rows_key(state.duplicates.findings(spark)) == rows_key(duplicates.duplicate_findings(ledger, bank))
 
 
+def test_one_sided_rows_pruned_at_snapshots(spark, odd):
+    """Snapshots drop rows of matched IDs without changing the one-sided findings."""
+    ledger, bank = read_ledger(spark, odd), read_bank(spark, odd)
+    folder = tempfile.mkdtemp(prefix="ledgerscope-one-sided-")
+    tally = streams.IdTally(f"{folder}/ids")
+    one_sided = streams.OneSidedIds(f"{folder}/rows", tally, compact_every=2)
+    for batch, (lp, bp) in enumerate(zip(pieces_of(ledger, "row_id", 5), pieces_of(bank, "row_id", 5))):
+        one_sided.update(lp, bp, batch)  # before the tally: rows of uncounted IDs must survive
+        tally.update(lp, bp, batch)
+    assert os.path.isdir(os.path.join(folder, "rows", "snapshots", "3"))
+    expected = by_id.ledger_only(ledger, bank).unionByName(by_id.bank_only(ledger, bank))
+    assert rows_key(one_sided.findings(spark)) == rows_key(expected)
+
+
 def test_mergeable_table_snapshots(spark):
     """Folding from a snapshot plus later partials equals folding every partial."""
     folder = tempfile.mkdtemp(prefix="ledgerscope-merge-")
