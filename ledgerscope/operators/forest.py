@@ -14,20 +14,23 @@ Distributed plan:
   * fitting: ``groupBy("tree").applyInPandas`` grows the trees in parallel, one task per tree,
     each on at most ``sample`` rows; every split draw is an MD5 draw on (tree, node);
   * scoring: the model has at most trees * (2 ** (depth + 1) - 1) nodes, so it is collected
-    once, broadcast, and applied by an Arrow-batched pandas UDF that walks all trees with
-    vectorised numpy steps; scoring needs no shuffle.
+    once; the score is constant on cells of (hour, amount between consecutive thresholds),
+    so the driver scores each cell once with vectorised numpy, and rows are scored in the
+    JVM by bucketing the amount and joining the broadcast cell table; no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerscope.functions.hashing import uniform01, uniform01_py
 from ledgerscope.session import ship_code
@@ -93,6 +96,11 @@ class Forest:
     def normaliser(self) -> float:
         return average_path_length(self.sample_size)
 
+    @cached_property
+    def cells(self) -> tuple[list[float], pa.Table]:
+        """Bucket splits and cell scores, computed once per fitted forest (see ``score_cells``)."""
+        return score_cells(self)
+
 
 def _grow_tree(pdf: pd.DataFrame, seed: int, max_depth: int) -> pd.DataFrame:
     tree = int(pdf["tree"].iloc[0])
@@ -193,29 +201,82 @@ def _path_lengths(forest: Forest, amount: np.ndarray, hour: np.ndarray) -> np.nd
     return total / max(forest.feature.shape[0], 1)
 
 
-def score_column(spark: SparkSession, forest: Forest, amount: Column, hour: Column) -> Column:
-    """Score expression for eligible rows, rounded to nine places."""
-    ship_code(spark)
-    shared = spark.sparkContext.broadcast(forest)
+def path_scores(forest: Forest, amount: np.ndarray, hour: np.ndarray) -> np.ndarray:
+    """Unrounded scores of feature points, walking every tree with vectorised numpy steps."""
+    paths = _path_lengths(forest, amount.astype(float), hour.astype(float))
+    norm = forest.normaliser
+    return np.power(2.0, -paths / norm) if norm > 0 else np.full(len(paths), 0.5)
+
+
+def _cell_path_lengths(forest: Forest, reps: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    """Mean path length of every (hour, amount cell) pair, shape (hours, cells).
+
+    Each tree is walked only on its own cells (at most 2 ** depth amount intervals times the
+    hours), and every global cell picks up its tree cell with a binary search, so the cost
+    grows with trees * cells, not with trees * cells * depth. Trees are summed in order,
+    exactly as ``_path_lengths`` sums them.
+    """
+    total = np.zeros((len(hours), len(reps)))
+    for t in range(forest.feature.shape[0]):
+        own = np.unique(forest.threshold[t][forest.feature[t] == 0])
+        own_reps = np.concatenate([own, np.nextafter(own[-1:], np.inf)]) if len(own) else np.array([0.0])
+        amount = np.tile(own_reps, len(hours))
+        hour = np.repeat(hours, len(own_reps))
+        single = Forest(forest.feature[t : t + 1], forest.threshold[t : t + 1], forest.value[t : t + 1], forest.depth, forest.sample_size)
+        values = _path_lengths(single, amount, hour).reshape(len(hours), len(own_reps))
+        total += values[:, np.searchsorted(own, reps, side="left")]
+    return total / max(forest.feature.shape[0], 1)
+
 
-    @F.pandas_udf(T.DoubleType())
-    def forest_score(a: pd.Series, h: pd.Series) -> pd.Series:
-        model: Forest = shared.value
-        paths = _path_lengths(model, a.to_numpy(dtype=float), h.to_numpy(dtype=float))
-        norm = model.normaliser
-        scores = np.power(2.0, -paths / norm) if norm > 0 else np.full(len(paths), 0.5)
-        return pd.Series(scores)
+def score_cells(forest: Forest) -> tuple[list[float], pa.Table]:
+    """Amount bucket splits and the score of every (hour, amount bucket) cell.
 
-    return F.round(forest_score(amount, hour.cast("double")), SCORE_DIGITS)
+    A row's path in every tree depends only on which side of each amount threshold its
+    amount lies and on its hour, so the score is constant on the cells cut by the distinct
+    amount thresholds, hour by hour. Bucket k holds amounts in (t[k-1], t[k]]: the splits sit
+    just above each threshold, because rows equal to a threshold go left. The table has at
+    most 24 * (trees * (2 ** depth - 1) + 1) rows, whatever the size of the data.
+    """
+    t = np.unique(forest.threshold[forest.feature == 0])
+    above = np.nextafter(t, np.inf)
+    splits = [float("-inf"), *above.tolist(), float("inf")]
+    reps = np.concatenate([t, above[-1:]]) if len(t) else np.array([0.0])
+    hours = np.arange(24, dtype=float)
+    paths = _cell_path_lengths(forest, reps, hours).ravel()
+    norm = forest.normaliser
+    scores = np.power(2.0, -paths / norm) if norm > 0 else np.full(len(paths), 0.5)
+    cells = pa.table(
+        {
+            "_hour": pa.array(np.repeat(hours, len(reps)).astype(np.int32)),
+            "_bucket": pa.array(np.tile(np.arange(len(reps), dtype=float), len(hours))),
+            "_score": pa.array(scores),
+        }
+    )
+    return splits, cells
 
 
 def score_rows(ledger: DataFrame, forest: Forest, keep: tuple[str, ...] = ()) -> DataFrame:
-    """row_id, score (and ``keep`` columns) for every eligible ledger row."""
+    """row_id, score (and ``keep`` columns) for every eligible ledger row, in the JVM.
+
+    The amount is bucketed by binary search over the forest's amount thresholds, and the
+    score is looked up in the cell table of ``score_cells``, broadcast: its size is bounded by
+    the forest, not by the data. No row goes through Python and no shuffle is needed.
+    """
     spark = ledger.sparkSession
-    rows = ledger.filter(eligible(F.col(AMOUNT), F.col(DATE)))
-    return rows.select(
-        ROW_ID, *keep, score_column(spark, forest, F.col(AMOUNT), F.hour(F.col(DATE))).alias("score")
+    splits, cells = forest.cells
+    rows = ledger.filter(eligible(F.col(AMOUNT), F.col(DATE))).select(
+        ROW_ID,
+        *keep,
+        F.col(AMOUNT).alias("_amount"),
+        F.hour(F.col(DATE)).cast("int").alias("_hour"),
     )
+    if len(splits) > 2:
+        rows = Bucketizer(splits=splits, inputCol="_amount", outputCol="_bucket").transform(rows)
+    else:
+        rows = rows.withColumn("_bucket", F.lit(0.0))
+    table = spark.createDataFrame(cells)
+    scored = rows.join(F.broadcast(table), ["_hour", "_bucket"], "inner")
+    return scored.select(ROW_ID, *keep, F.round(F.col("_score"), SCORE_DIGITS).alias("score"))
 
 
 def risk_scores(
