@@ -166,18 +166,89 @@ def bank_match_status(ledger: DataFrame, bank: DataFrame, candidates: DataFrame)
     return _status(bank, ledger, candidates.select(F.col("row_id_bank").alias(ROW_ID)), "bank_only")
 
 
+DEFAULT_RARE_TOKENS = 3
+
+
+def _tokens(keys: DataFrame, key_col: str) -> DataFrame:
+    return keys.select(key_col, F.explode(F.array_distinct(F.split(F.col(key_col), " "))).alias("token"))
+
+
+def _rarest_tokens(keys: DataFrame, key_col: str, freq: DataFrame, k: int) -> DataFrame:
+    """Each key's ``k`` least frequent distinct tokens (ties by token), one row per token."""
+    ranked = _tokens(keys, key_col).join(freq, "token", "inner").groupBy(key_col).agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("uses", "token"))), 1, k).alias("_rare")
+    )
+    return ranked.select(key_col, F.explode("_rare.token").alias("token"))
+
+
+def _key_days(pool: DataFrame, side: str) -> DataFrame:
+    """Distinct (key, day) of a pool, the day as the timestamp of its midnight."""
+    day = F.to_date(F.col(f"Date_{side}")).cast("timestamp_ntz")
+    return pool.select(f"key_{side}", day.alias(f"day_{side}")).distinct()
+
+
 def approx_fuzzy_candidates(
     ledger: DataFrame,
     bank: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     days: int = DEFAULT_DAYS,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rare_tokens: int = DEFAULT_RARE_TOKENS,
 ) -> DataFrame:
-    """Candidate pairs where missing a small share of true pairs would be acceptable.
-
-    The exact plan already spends its time in the window join: equal keys never reach string
-    code and the length and Levenshtein bounds discard almost every other non-match in the
-    JVM before the LCS runs. No approximation was found that is cheaper and keeps every
-    score-100 pair, so this returns the exact candidates, which meets any recall bound.
+    """Candidate pairs found by blocking on rare tokens, missing at most a small share.
+
+    Every pair of equal keys (score 100) comes from a window join that also requires the keys
+    to be equal, so all of them are found. For unequal keys the work is done on distinct keys
+    per day, not on rows: two keys are compared only when they share a token that is among
+    the ``rare_tokens`` least frequent tokens of each (frequencies over the distinct keys of
+    both pools) and occur on days the window can join. Each such key pair is scored once;
+    rows are then paired only for key pairs scoring above ``threshold``, so every row pair
+    formed is part of the result and rows of one very common key are never paired with each
+    other or with unrelated rows. Matching descriptions share their rare tokens, such as an
+    invoice number or a counterparty name, so few true pairs are missed; names misspelt on
+    both sides beyond their common words are what is lost.
     """
-    return fuzzy_candidates(ledger, bank, threshold, days, rows_per_split)
+    ship_code(ledger.sparkSession)
+    lp, bp = _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank")
+    window = dict(before_days=days, after_days=days + 1, rows_per_split=rows_per_split)
+    equal_keys = band_pairs(
+        lp, bp, left_key="row_id_ledger", right_key="row_id_bank", left_time="Date_ledger",
+        right_time="Date_bank", equal=("key_ledger", "key_bank"), **window,
+    ).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
+
+    l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
+    l_keys, b_keys = l_days.select("key_ledger").distinct(), b_days.select("key_bank").distinct()
+    freq = (
+        _tokens(l_keys, "key_ledger").select("token")
+        .unionByName(_tokens(b_keys, "key_bank").select("token"))
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    l_blocks = l_days.join(_rarest_tokens(l_keys, "key_ledger", freq, rare_tokens), "key_ledger").withColumnRenamed("token", "token_ledger")
+    b_blocks = b_days.join(_rarest_tokens(b_keys, "key_bank", freq, rare_tokens), "key_bank").withColumnRenamed("token", "token_bank")
+    # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
+    # [-days, days + 1], which the day join below admits (before days, after days + 2).
+    key_pairs = (
+        band_pairs(
+            l_blocks, b_blocks, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
+            right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
+            equal=("token_ledger", "token_bank"),
+        )
+        .select("key_ledger", "key_bank")
+        .distinct()
+        .filter(F.col("key_ledger") != F.col("key_bank"))
+        .withColumn("len_ledger", F.length("key_ledger"))
+        .withColumn("len_bank", F.length("key_bank"))
+        .filter(may_exceed(F.col("len_ledger"), F.col("len_bank"), F.col("key_ledger"), F.col("key_bank"), threshold))
+        .withColumn("_lcs", lcs_length(F.col("key_ledger"), F.col("key_bank")))
+        .withColumn("score", similarity_score(F.col("_lcs"), F.col("len_ledger"), F.col("len_bank")))
+        .filter(F.col("score") > F.lit(threshold))
+        .select("key_ledger", F.col("key_bank").alias("_similar_key"), "score")
+    )
+    ledger_side = lp.select("row_id_ledger", "Date_ledger", "key_ledger").join(key_pairs, "key_ledger").drop("key_ledger")
+    similar = band_pairs(
+        ledger_side, bp.select("row_id_bank", "Date_bank", "key_bank"), left_key="row_id_ledger",
+        right_key="row_id_bank", left_time="Date_ledger", right_time="Date_bank",
+        equal=("_similar_key", "key_bank"), **window,
+    ).select("row_id_ledger", "row_id_bank", "score")
+    return equal_keys.unionByName(similar)

@@ -36,15 +36,23 @@ def band_pairs(
     before_days: int,
     after_days: int,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    equal: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Pairs with ``right_time - before_days <= left_time < right_time + after_days``.
 
     Rows with a null time never pair. Columns of both inputs are kept; their names must not
     collide. The day probes of a left row cover the right days from day(left) - after_days to
-    day(left) + before_days, which contain every right time the interval admits.
+    day(left) + before_days, which contain every right time the interval admits. With
+    ``equal=(left_col, right_col)`` only pairs with equal, non-null values in those columns
+    are produced, and hot groups are counted and sliced per (value, day).
     """
     if rows_per_split < 1:
         raise ValueError("rows_per_split must be at least 1")
+    eq: list[str] = []
+    if equal is not None:
+        left = left.filter(F.col(equal[0]).isNotNull()).withColumn("_eq", F.col(equal[0]))
+        right = right.filter(F.col(equal[1]).isNotNull()).withColumn("_eq", F.col(equal[1]))
+        eq = ["_eq"]
     l_rows = left.filter(F.col(left_time).isNotNull()).withColumn(
         "_probe_day",
         F.explode(
@@ -53,28 +61,29 @@ def band_pairs(
     )
     r_rows = right.filter(F.col(right_time).isNotNull()).withColumn("_probe_day", _day(right_time))
 
-    l_stats = l_rows.groupBy("_probe_day").agg(F.count(F.lit(1)).alias("_l_rows"))
-    r_stats = r_rows.groupBy("_probe_day").agg(F.count(F.lit(1)).alias("_r_rows"))
-    slices = l_stats.join(r_stats, "_probe_day", "inner").select(
+    l_stats = l_rows.groupBy(*eq, "_probe_day").agg(F.count(F.lit(1)).alias("_l_rows"))
+    r_stats = r_rows.groupBy(*eq, "_probe_day").agg(F.count(F.lit(1)).alias("_r_rows"))
+    slices = l_stats.join(r_stats, [*eq, "_probe_day"], "inner").select(
+        *eq,
         "_probe_day",
         F.ceil(F.col("_l_rows") / F.lit(rows_per_split)).cast("int").alias("_l_slices"),
         F.ceil(F.col("_r_rows") / F.lit(rows_per_split)).cast("int").alias("_r_slices"),
     )
 
     l_salted = (
-        l_rows.join(slices, "_probe_day", "inner")
+        l_rows.join(slices, [*eq, "_probe_day"], "inner")
         .withColumn("_l_slice", F.pmod(F.xxhash64(F.col(left_key), F.col("_probe_day")), F.col("_l_slices")))
         .withColumn("_r_slice", F.explode(F.sequence(F.lit(0), F.col("_r_slices") - 1)))
         .drop("_l_slices", "_r_slices")
     )
     r_salted = (
-        r_rows.join(slices, "_probe_day", "inner")
+        r_rows.join(slices, [*eq, "_probe_day"], "inner")
         .withColumn("_r_slice", F.pmod(F.xxhash64(F.col(right_key)), F.col("_r_slices")))
         .withColumn("_l_slice", F.explode(F.sequence(F.lit(0), F.col("_l_slices") - 1)))
         .drop("_l_slices", "_r_slices")
     )
-    pairs = l_salted.join(r_salted, ["_probe_day", "_l_slice", "_r_slice"], "inner")
+    pairs = l_salted.join(r_salted, [*eq, "_probe_day", "_l_slice", "_r_slice"], "inner")
     in_window = (
         F.col(left_time) >= F.col(right_time) - F.make_dt_interval(F.lit(before_days))
     ) & (F.col(left_time) < F.col(right_time) + F.make_dt_interval(F.lit(after_days)))
-    return pairs.filter(in_window).drop("_probe_day", "_l_slice", "_r_slice")
+    return pairs.filter(in_window).drop(*eq, "_probe_day", "_l_slice", "_r_slice")

@@ -188,9 +188,10 @@ def score_stream(
 ):
     """Score arriving ledger rows with the forest stored at ``model_path`` into ``out_dir``.
 
-    Scoring is a per-row map: the stored trees are broadcast once and applied in Arrow
-    batches, rows are written by the file sink, whose log makes each row appear once even
-    across restarts. ``high_risk`` compares the score with the cut stored with the model.
+    Scoring is a per-row map in the JVM: the amount is bucketed between the stored trees'
+    thresholds and the score read from the broadcast cell table (bounded by the model).
+    Rows are written by the file sink, whose log makes each row appear once even across
+    restarts. ``high_risk`` compares the score with the cut stored with the model.
     """
     spark = ledger.sparkSession
     model, cut = forest.load_forest(spark, model_path)

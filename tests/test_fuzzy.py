@@ -9,6 +9,7 @@ import regex
 
 from ledgerscope.functions.similarity import lcs_length_py
 from ledgerscope.operators import fuzzy
+from ledgerscope.operators.window_join import band_pairs
 from ledgerscope.sources.tables import read_bank, read_ledger
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -129,3 +130,33 @@ def test_best_match_prefers_score_then_lowest_bank_id(spark):
     )
     best = {r["row_id_ledger"]: (r["row_id_bank"], r["score"]) for r in fuzzy.fuzzy_best_match(cands).collect()}
     assert best == {1: (5, 90), 2: (7, 100)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_candidates_keep_their_promise(spark, data_root, folder):
+    """Only exact pairs with exact scores, none twice, every score-100 pair, 99% of the rest."""
+    tables = os.path.join(data_root, folder)
+    ledger, bank = read_ledger(spark, tables), read_bank(spark, tables)
+    exact = {(r[0], r[1]): r[2] for r in fuzzy.fuzzy_candidates(ledger, bank).collect()}
+    rows = fuzzy.approx_fuzzy_candidates(ledger, bank).collect()
+    approx = {(r[0], r[1]): r[2] for r in rows}
+    assert len(approx) == len(rows)
+    assert all(exact.get(pair) == score for pair, score in approx.items())
+    assert all(pair in approx for pair, score in exact.items() if score == 100)
+    assert len(approx) >= 0.99 * len(exact)
+
+
+def test_equal_key_window_join_pairs_only_equal_values(spark):
+    left = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "a"), (2, dt.datetime(2024, 1, 1), "b"), (3, dt.datetime(2024, 1, 1), None)],
+        "l bigint, lt timestamp_ntz, lk string",
+    )
+    right = spark.createDataFrame(
+        [(10, dt.datetime(2024, 1, 2), "a"), (11, dt.datetime(2024, 1, 2), "b"), (12, dt.datetime(2024, 1, 9), "a"), (13, dt.datetime(2024, 1, 1), None)],
+        "r bigint, rt timestamp_ntz, rk string",
+    )
+    pairs = band_pairs(
+        left, right, left_key="l", right_key="r", left_time="lt", right_time="rt",
+        before_days=2, after_days=3, rows_per_split=1, equal=("lk", "rk"),
+    )
+    assert sorted((p["l"], p["r"]) for p in pairs.collect()) == [(1, 10), (2, 11)]
