@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators import benford, forest, reconcile, report, validate
 from ledgerscope.plans import audit
+from ledgerscope.plans.loading import with_row_order
 from ledgerscope.schema import FINDINGS_COLUMNS
 from ledgerscope.sources import report_csv
 
@@ -183,3 +184,18 @@ def test_gate_lists_every_blocking_rule(spark):
     assert listed == {("ledger", "future_date"), ("ledger", "non_positive_amount"), ("ledger", "null_value"), ("ledger", "infinite_amount")}
     counts = {(r["source"], r["rule"]): r["violations"] for r in validate.validation_counts(ledger, bank).collect()}
     assert len(counts) == 9 and counts[("ledger", "malformed_id")] == 1 and counts[("bank", "null_value")] == 0
+
+
+def test_row_order_follows_upload_time_file_and_line(spark):
+    """Row ids are the running line count in (uploaded_at, file_name, line_no) order."""
+    uploads = [
+        ("b.csv", d("2024-01-02"), 3),
+        ("a.csv", d("2024-01-02"), 2),
+        ("c.csv", d("2024-01-01"), 4),
+        ("a.csv", d("2024-01-03"), 1),
+    ]
+    rows = [(f, t, n) for f, t, lines in uploads for n in range(1, lines + 1)]
+    loaded = spark.createDataFrame(rows, "file_name string, uploaded_at timestamp_ntz, line_no int").repartition(5)
+    got = [(r["file_name"], r["uploaded_at"], r["line_no"], r["row_id"]) for r in with_row_order(loaded).collect()]
+    ordered = sorted(rows, key=lambda r: (r[1], r[0], r[2]))
+    assert sorted(got, key=lambda r: r[3]) == [(*r, i + 1) for i, r in enumerate(ordered)]
