@@ -199,3 +199,21 @@ def test_row_order_follows_upload_time_file_and_line(spark):
     got = [(r["file_name"], r["uploaded_at"], r["line_no"], r["row_id"]) for r in with_row_order(loaded).collect()]
     ordered = sorted(rows, key=lambda r: (r[1], r[0], r[2]))
     assert sorted(got, key=lambda r: r[3]) == [(*r, i + 1) for i, r in enumerate(ordered)]
+
+
+def test_hot_id_match_is_exact_and_plans_no_full_outer_join(spark):
+    """One ID on a third of both sides: m * n pairs, and only joins that skew handling can split."""
+    hot = "TX9999999999"
+    ledger = spark.createDataFrame(
+        [(i, d("2024-01-01"), 1.0, "x", hot if i % 3 == 0 else f"TX{i:010d}") for i in range(1, 301)], TX_SCHEMA
+    )
+    bank = spark.createDataFrame(
+        [(1000 + i, d("2024-01-01"), 1.0, "x", hot if i % 3 == 0 else f"TX{i + 500:010d}") for i in range(1, 301)],
+        TX_SCHEMA,
+    )
+    matched = reconcile.match_by_id(ledger, bank)
+    counts = {r["match_status"]: r["n"] for r in matched.groupBy("match_status").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"both": 100 * 100, "left_only": 200, "right_only": 200}
+    assert {r["match_status"]: r["rows"] for r in reconcile.match_counts(ledger, bank).collect()} == counts
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
