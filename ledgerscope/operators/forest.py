@@ -135,23 +135,25 @@ def fit_forest(
 ) -> tuple[DataFrame, int]:
     """Grow the forest; returns the node table and m, the per-tree sample size.
 
-    One count action sizes the sample. The node table has at most
-    trees * (2 ** (depth + 1) - 1) rows.
+    The pool is the trees * sample eligible rows with the smallest draws, or every eligible
+    row when there are fewer; either way it is the bounded top-k of one scan. It is
+    checkpointed once and counted, which sizes m = min(sample, pool) without counting the
+    table. The node table has at most trees * (2 ** (depth + 1) - 1) rows.
     """
     spark = ledger.sparkSession
     ship_code(spark)
     features = _eligible_features(ledger)
-    n = features.count()
-    m = min(sample, n)
-    if m == 0:
-        return spark.createDataFrame([], NODE_SCHEMA), 0
-    pool_size = min(trees * m, n)
-    pool = (
+    drawn = (
         features.withColumn("_u", uniform01(seed, "sample", F.col(ROW_ID)))
         .orderBy("_u", ROW_ID)
-        .limit(pool_size)
-        .withColumn("_rank", F.row_number().over(_rank_window()) - 1)
+        .limit(trees * sample)
+        .checkpoint(eager=True)
     )
+    pool_size = drawn.count()
+    m = min(sample, pool_size)
+    if m == 0:
+        return spark.createDataFrame([], NODE_SCHEMA), 0
+    pool = drawn.withColumn("_rank", F.row_number().over(_rank_window()) - 1)
     slots = spark.range(trees * m).select(
         (F.col("id") / F.lit(m)).cast("int").alias("tree"), F.pmod(F.col("id"), F.lit(pool_size)).alias("_rank")
     )
