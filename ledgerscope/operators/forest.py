@@ -9,8 +9,9 @@ its depth plus c(size), the expected depth of an unbuilt subtree. The score of a
 
 Distributed plan:
   * sampling: one pass ranks eligible rows by an MD5 draw on row_id and keeps the
-    trees * m smallest (a bounded top-k); tree t takes ranks (t * m + j) mod pool for j < m,
-    so results depend only on the seed and the row ids, never on partitioning or order;
+    trees * sample smallest (a bounded top-k, checkpointed; its size gives m, so the table
+    is never counted); tree t takes ranks (t * m + j) mod pool for j < m, so results
+    depend only on the seed and the row ids, never on partitioning or order;
   * fitting: ``groupBy("tree").applyInPandas`` grows the trees in parallel, one task per tree,
     each on at most ``sample`` rows; every split draw is an MD5 draw on (tree, node);
   * scoring: the model has at most trees * (2 ** (depth + 1) - 1) nodes, so it is collected
