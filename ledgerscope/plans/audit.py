@@ -16,6 +16,7 @@ from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, r
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
 from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT
+from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.schema import DEFAULT_AS_OF
 from ledgerscope.sources import report_csv
 
@@ -76,6 +77,7 @@ def five_checks(
 
 def shared_candidates(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """Candidate pairs written once to the checkpoint folder, for reuse by several branches."""
+    shared_folder(ledger.sparkSession)
     return fuzzy.fuzzy_candidates(ledger, bank).checkpoint(eager=True)
 
 

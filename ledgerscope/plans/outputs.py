@@ -15,10 +15,18 @@ PACKAGE_FOLDER = "ledgerscope"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``, wherever the session sets it.
+
+    The setting may come from the Spark configuration, the session's runtime configuration
+    or ``SparkContext.setCheckpointDir``. A folder named only at runtime is also given to the
+    context, so that ``DataFrame.checkpoint`` writes there too.
+    """
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return folder

@@ -62,8 +62,17 @@ class AuditState:
         )
 
 
+# Layout version of the state and checkpoint folders; a change of layout takes a new number,
+# so a job never resumes from state written in another layout.
+STATE_LAYOUT = "v1"
+
+
+def _base(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return f"{job_folder(spark, job, tables_dir)}/{STATE_LAYOUT}"
+
+
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
-    base = job_folder(spark, job, tables_dir)
+    base = _base(spark, job, tables_dir)
     return f"{base}/state", f"{base}/checkpoint"
 
 
@@ -138,7 +147,7 @@ def stream_audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stream_audit_findings",
         lambda s: [s.ids, s.one_sided, s.duplicates, s.digits, s.zeros, s.descriptions],
     )
-    base = job_folder(spark, "stream_audit_findings", tables_dir)
+    base = _base(spark, "stream_audit_findings", tables_dir)
     state.findings(spark).write.mode("overwrite").parquet(f"{base}/findings")
     return spark.read.parquet(f"{base}/findings")
 
@@ -221,7 +230,7 @@ def stream_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = job_folder(spark, "risk_model", tables_dir)
     if not exists(spark, f"{model_path}/_SUCCESS"):
         forest.fit_and_save(read_ledger(spark, tables_dir), model_path)
-    base = job_folder(spark, "stream_risk_scores", tables_dir)
+    base = _base(spark, "stream_risk_scores", tables_dir)
     ledger = stream_table(spark, tables_dir, LEDGER_TABLE).select(ROW_ID, *TRANSACTION_COLUMNS)
     score_stream(ledger, model_path, f"{base}/scores", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/scores")
