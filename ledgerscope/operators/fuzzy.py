@@ -87,12 +87,20 @@ def fuzzy_candidates(
     threshold: int = DEFAULT_THRESHOLD,
     days: int = DEFAULT_DAYS,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    by_key: bool = False,
 ) -> DataFrame:
     """Window pairs whose description score is strictly above ``threshold``.
 
-    Columns: row_id_ledger, row_id_bank, score.
+    Columns: row_id_ledger, row_id_bank, score. The default plan pairs rows of the same days
+    and scores the pairs. With ``by_key`` the same result is computed by comparing distinct
+    keys per day and pairing rows only for similar keys, which does less work when
+    descriptions repeat on many rows of a day (see ``_key_level_candidates``).
     """
     ship_code(ledger.sparkSession)
+    if by_key:
+        return _key_level_candidates(
+            _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split, None
+        )
     pairs = _window_pairs(_keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), days, rows_per_split)
     same = F.col("key_ledger") == F.col("key_bank")
     exact = pairs.filter(same).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
@@ -187,29 +195,23 @@ def _key_days(pool: DataFrame, side: str) -> DataFrame:
     return pool.select(f"key_{side}", day.alias(f"day_{side}")).distinct()
 
 
-def approx_fuzzy_candidates(
-    ledger: DataFrame,
-    bank: DataFrame,
-    threshold: int = DEFAULT_THRESHOLD,
-    days: int = DEFAULT_DAYS,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    rare_tokens: int = DEFAULT_RARE_TOKENS,
+def _key_level_candidates(
+    lp: DataFrame,
+    bp: DataFrame,
+    threshold: int,
+    days: int,
+    rows_per_split: int,
+    rare_tokens: int | None,
 ) -> DataFrame:
-    """Candidate pairs found by blocking on rare tokens, missing at most a small share.
-
-    Every pair of equal keys (score 100) comes from a window join that also requires the keys
-    to be equal, so all of them are found. For unequal keys the work is done on distinct keys
-    per day, not on rows: two keys are compared only when they share a token that is among
-    the ``rare_tokens`` least frequent tokens of each (frequencies over the distinct keys of
-    both pools) and occur on days the window can join. Each such key pair is scored once;
-    rows are then paired only for key pairs scoring above ``threshold``, so every row pair
-    formed is part of the result and rows of one very common key are never paired with each
-    other or with unrelated rows. Matching descriptions share their rare tokens, such as an
-    invoice number or a counterparty name, so few true pairs are missed; names misspelt on
-    both sides beyond their common words are what is lost.
+    """Candidates from equal keys plus similar distinct keys, rows paired only for output.
+
+    Equal keys (score 100) come from a window join that also requires the keys to be equal.
+    Unequal keys are compared as distinct keys per day: every pair of keys occurring on days
+    the window can join (or, with ``rare_tokens``, only pairs sharing one of the
+    ``rare_tokens`` least frequent tokens of each key) is scored once, and rows are paired
+    only for key pairs scoring above ``threshold``. A description repeated on many rows costs
+    one row per day in the key comparison, and every row pair formed is part of the result.
     """
-    ship_code(ledger.sparkSession)
-    lp, bp = _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank")
     window = dict(before_days=days, after_days=days + 1, rows_per_split=rows_per_split)
     equal_keys = band_pairs(
         lp, bp, left_key="row_id_ledger", right_key="row_id_bank", left_time="Date_ledger",
@@ -217,22 +219,25 @@ def approx_fuzzy_candidates(
     ).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
 
     l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
-    l_keys, b_keys = l_days.select("key_ledger").distinct(), b_days.select("key_bank").distinct()
-    freq = (
-        _tokens(l_keys, "key_ledger").select("token")
-        .unionByName(_tokens(b_keys, "key_bank").select("token"))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("uses"))
-    )
-    l_blocks = l_days.join(_rarest_tokens(l_keys, "key_ledger", freq, rare_tokens), "key_ledger").withColumnRenamed("token", "token_ledger")
-    b_blocks = b_days.join(_rarest_tokens(b_keys, "key_bank", freq, rare_tokens), "key_bank").withColumnRenamed("token", "token_bank")
+    blocking = None
+    if rare_tokens is not None:
+        l_keys, b_keys = l_days.select("key_ledger").distinct(), b_days.select("key_bank").distinct()
+        freq = (
+            _tokens(l_keys, "key_ledger").select("token")
+            .unionByName(_tokens(b_keys, "key_bank").select("token"))
+            .groupBy("token")
+            .agg(F.count(F.lit(1)).alias("uses"))
+        )
+        l_days = l_days.join(_rarest_tokens(l_keys, "key_ledger", freq, rare_tokens), "key_ledger").withColumnRenamed("token", "token_ledger")
+        b_days = b_days.join(_rarest_tokens(b_keys, "key_bank", freq, rare_tokens), "key_bank").withColumnRenamed("token", "token_bank")
+        blocking = ("token_ledger", "token_bank")
     # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
     # [-days, days + 1], which the day join below admits (before days, after days + 2).
     key_pairs = (
         band_pairs(
-            l_blocks, b_blocks, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
+            l_days, b_days, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
             right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
-            equal=("token_ledger", "token_bank"),
+            equal=blocking,
         )
         .select("key_ledger", "key_bank")
         .distinct()
@@ -252,3 +257,26 @@ def approx_fuzzy_candidates(
         equal=("_similar_key", "key_bank"), **window,
     ).select("row_id_ledger", "row_id_bank", "score")
     return equal_keys.unionByName(similar)
+
+
+def approx_fuzzy_candidates(
+    ledger: DataFrame,
+    bank: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    days: int = DEFAULT_DAYS,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rare_tokens: int = DEFAULT_RARE_TOKENS,
+) -> DataFrame:
+    """Candidate pairs found by blocking on rare tokens, missing at most a small share.
+
+    Every equal-key pair (score 100) is found. Unequal keys are compared only when they share
+    a token among the ``rare_tokens`` least frequent tokens of each (frequencies over the
+    distinct keys of both pools), so keys are never compared with every key of their days.
+    Matching descriptions share their rare tokens, such as an invoice number or a
+    counterparty name, so few true pairs are missed; names misspelt on both sides beyond
+    their common words are what is lost. Every returned pair carries its exact score.
+    """
+    ship_code(ledger.sparkSession)
+    return _key_level_candidates(
+        _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split, rare_tokens
+    )

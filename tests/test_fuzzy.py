@@ -160,3 +160,12 @@ def test_equal_key_window_join_pairs_only_equal_values(spark):
         before_days=2, after_days=3, rows_per_split=1, equal=("lk", "rk"),
     )
     assert sorted((p["l"], p["r"]) for p in pairs.collect()) == [(1, 10), (2, 11)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_level_plan_gives_the_exact_candidates(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    ledger, bank = read_ledger(spark, tables), read_bank(spark, tables)
+    by_rows = sorted(tuple(r) for r in fuzzy.fuzzy_candidates(ledger, bank).collect())
+    by_keys = sorted(tuple(r) for r in fuzzy.fuzzy_candidates(ledger, bank, by_key=True).collect())
+    assert by_keys == by_rows
