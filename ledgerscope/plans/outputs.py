@@ -7,10 +7,11 @@ executor. Jobs never choose a machine-local folder themselves.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
+from ledgerscope.sources.files import qualified
+
 PACKAGE_FOLDER = "ledgerscope"
 
 
@@ -34,5 +35,5 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` over the tables at ``source``, the same across sessions."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
     return f"{shared_folder(spark).rstrip('/')}/{PACKAGE_FOLDER}/{job}/{tag}"

@@ -9,6 +9,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+from ledgerscope.sources.files import exists, qualified, write_bytes
+
 _shipped: set[str] = set()
 
 
@@ -28,8 +30,8 @@ def _package_zip() -> tuple[bytes, str]:
 def ship_code(spark: SparkSession) -> None:
     """Make ``ledgerscope`` importable in the Python workers of this session, once.
 
-    The package is zipped into the shared folder and added with ``addPyFile``, the same
-    mechanism as ``--py-files``. Where the package is installed on the executors this is
+    The package is zipped into the shared folder, on whichever file system that is, and added
+    with ``addPyFile``, the same mechanism as ``--py-files``. Where the package is installed on the executors this is
     harmless.
     """
     sc = spark.sparkContext
@@ -39,15 +41,8 @@ def ship_code(spark: SparkSession) -> None:
     from ledgerscope.plans.outputs import shared_folder
 
     data, digest = _package_zip()
-    folder = f"{shared_folder(spark).rstrip('/')}/ledgerscope/_code"
-    path = f"{folder}/ledgerscope-{digest}.zip"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        if not os.path.exists(local):
-            tmp = f"{local}.{os.getpid()}.part"
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, local)
-        sc.addPyFile(local)
+    path = f"{shared_folder(spark).rstrip('/')}/ledgerscope/_code/ledgerscope-{digest}.zip"
+    if not exists(spark, path):
+        write_bytes(spark, path, data)
+    sc.addPyFile(qualified(spark, path))
     _shipped.add(app)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, the same from every working directory.
+
+    A path without a scheme belongs to the cluster's default file system.
+    """
+    fs, hpath = _fs_path(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file whole: readers see either nothing or all of it."""
+    fs, hpath = _fs_path(spark, path)
+    part = hpath.suffix(f".{uuid.uuid4().hex}.part")
+    stream = fs.create(part, True)
+    stream.write(bytearray(data))
+    stream.close()
+    if not fs.rename(part, hpath):  # another session was faster
+        fs.delete(part, False)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
