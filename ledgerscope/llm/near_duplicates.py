@@ -5,8 +5,8 @@ bins, and the least hash of each bin is the signature. Empty bins copy a full on
 hash of the bin's own number picks, so that sparse documents keep independent bins. Bands of
 bins make the buckets. Equal sets are collapsed first. Within a bucket, every document is
 compared with only two centres, in the shape of a star, and links are confirmed on full sets.
-Buckets that still hold unconnected documents then compare each of those with the others, so
-that no link that the buckets offer is lost.
+Buckets that still hold unconnected documents then compare each of those with the others whose
+size and sketch allow a link, so that no link that the buckets offer is lost.
 """
 
 from __future__ import annotations
@@ -25,12 +25,15 @@ from ledgerscope.llm.components import components
 from ledgerscope.llm.words import LOWER, grams, mix, word_hashes
 from ledgerscope.session import ship_code
 
-#: Documents with a similarity of 0.8 share one of 16 bands of 4 bins with a chance of 0.9998.
-BANDS, ROWS = 16, 4
+#: Documents with a similarity of 0.8 share one of 28 bands of 6 bins with a chance of 0.9998.
+BANDS, ROWS = 28, 6
+#: One bit each of 64 bins makes a sketch. Documents with a similarity of 0.8 differ in 6.4 bits
+#: on average, and in more than 20 with a chance below one in a million.
+SKETCH_BITS = 20
 
 
 @lru_cache(maxsize=4)
-def _fallbacks(bins: int, tries: int = 512) -> np.ndarray:
+def _fallbacks(bins: int, tries: int = 1536) -> np.ndarray:
     """For each bin, the bins that it copies if it is empty, in order of preference."""
     draws = mix(np.arange(bins * tries) + (1 << 40)) % np.uint64(bins)
     return draws.astype(np.int64).reshape(bins, tries)
@@ -44,16 +47,24 @@ def signature(shingles: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     values[full], filled[full] = shingles[first], True
     empty = np.flatnonzero(~filled)
     if len(empty):
-        options = _fallbacks(bins)[empty]
+        options = _fallbacks(bins)
+        tries = min(options.shape[1], 8 + 8 * bins // len(full))
+        options = options[empty, :tries]
         values[empty] = values[options[np.arange(len(empty)), filled[options].argmax(axis=1)]]
     return values
 
 
-def band_keys(values: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    keys = np.arange(1, bands + 1, dtype=np.uint64)
-    for column in values.reshape(bands, -1).T:
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """64 bits for every row of signatures."""
+    return np.packbits((mix(signatures[:, :64]) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)[:, 0]
+
+
+def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
+    """One key a band for every row of signatures."""
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(signatures), 1))
+    for column in np.moveaxis(signatures.reshape(len(signatures), bands, -1), 2, 0):
         keys = mix(keys ^ column)
-    return keys
+    return keys.view(np.int64)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -70,14 +81,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def _signed(docs: DataFrame, size: int) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch["text"], size))
+        sizes = np.array([len(s) for s in sets])
+        signatures = np.array([signature(s) if len(s) else np.zeros(BANDS * ROWS, np.uint64) for s in sets])
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"],
-            "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "n_shingles": sizes,
             "set_id": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            "bands": pa.array([band_keys(signature(s)).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            "sketch": sketches(signatures),
+            "bands": pa.array(list(band_keys(signatures)), pa.list_(pa.int64())),
         })
 
-    return map_slices(docs.select("doc_id", "text"), rows, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+    return map_slices(docs.select("doc_id", "text"), rows, "doc_id long, n_shingles long, set_id binary, sketch long, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -119,8 +133,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = stored(_signed(docs, shingle_words))
     known = signed.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
     classes = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("node")))
-    nodes = known.join(classes, "set_id").where("doc_id = node").select("node", "n_shingles", "bands")
-    buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket")).distinct()
+    nodes = known.join(classes, "set_id").where("doc_id = node").select("node", "n_shingles", "sketch", "bands")
+    buckets = nodes.select("node", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     buckets = stored(buckets.join(ends, "bucket"))
 
@@ -131,13 +145,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(spokes, sets, percent))
 
     joined = components(links)
-    member = buckets.select("bucket", "node", "n_shingles").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    member = buckets.select("bucket", "node", "n_shingles", "sketch").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = member.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = groups.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     member = stored(member.join(main.select("bucket", F.col("main.component").alias("main")), "bucket"))
-    left = member.where("component <> main").select("bucket", F.col("node").alias("x"), F.col("component").alias("own"), F.col("n_shingles").alias("size"))
+    left = member.where("component <> main").select("bucket", F.col("node").alias("x"), F.col("component").alias("own"), F.col("n_shingles").alias("size"), F.col("sketch").alias("bits"))
     close = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
-    rest = left.join(member, "bucket").where((F.col("own") != F.col("component")) & close)
+    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("sketch"))) <= SKETCH_BITS
+    rest = left.join(member, "bucket").where((F.col("own") != F.col("component")) & close & alike)
     rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti")
     more = stored(_confirmed(rest, sets, percent))
 

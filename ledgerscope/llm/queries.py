@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.llm import mixing, near_duplicates, packing, personal_data, quality, secret_scan
+from ledgerscope.llm import embedding_duplicates, license_scan, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, secret_scan, web_archive
+from ledgerscope.plans.outputs import shared_folder
+from ledgerscope.sources.files import qualified
 from ledgerscope.sources.tables import read_table
 
 
@@ -39,3 +42,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their pairs of words."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page after a round trip through web archives and their index."""
+    folder = qualified(spark, f"{shared_folder(spark).rstrip('/')}/archives/{uuid.uuid4().hex}")
+    return web_archive.read_archives(web_archive.write_archives(read_table(spark, tables_dir, "pages"), folder))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 13 or more words that an earlier one has."""
+    return repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embedding_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
