@@ -5,11 +5,13 @@ the least hash. Any passage of the threshold length holds an anchor, and equal p
 same one. Documents are joined on anchors that more than one of them has. Around these, matches
 extend both ways to every run of the threshold length that holds the anchor, and runs that
 overlap make up the maximal repeats. The document with the smallest doc_id keeps its copy.
+Whole copies of a document are found first, by one hash each, and take no part in the rest.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import map_slices
-from ledgerscope.llm.words import grams, word_hashes
+from ledgerscope.llm.batches import map_slices, stored
+from ledgerscope.llm.words import contents, grams, word_hashes
 
 ANCHOR_WORDS = 6
 
@@ -37,10 +39,32 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64()))
 
 
-def _anchor_sets(docs: DataFrame, length: int) -> DataFrame:
+def _copies(texts: DataFrame) -> DataFrame:
+    """Per doc_id the contents (hashes) that a smaller doc_id has too."""
+
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, bounds = word_hashes(batch["text"])
-        found = [np.unique(anchors(hashes[a:b], length)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        content = contents(hashes, bounds).view(np.int64)
+        return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_words": np.diff(bounds), "content": content})
+
+    whole = stored(map_slices(texts, rows, "doc_id long, n_words long, content long").where("doc_id IS NOT NULL AND n_words > 0"))
+    first = whole.groupBy("content", "n_words").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    later = whole.join(first, ["content", "n_words"]).where("doc_id > least")
+    return stored(later.groupBy("doc_id").agg(F.collect_set("content").alias("copied")))
+
+
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, bool, np.ndarray]]:
+    """For every row its word hashes, whether it is a whole copy, and its keys."""
+    hashes, bounds = word_hashes(batch["text"])
+    keys = batch["keys"] if "keys" in batch.schema.names else pa.nulls(len(batch), pa.list_(pa.int64()))
+    for a, b, content, copied, own in zip(bounds[:-1], bounds[1:], contents(hashes, bounds).view(np.int64), batch["copied"], keys, strict=True):
+        listed = own.values.to_numpy().view(np.uint64) if own.is_valid else np.empty(0, np.uint64)
+        yield hashes[a:b], copied.is_valid and content in copied.values.to_numpy(), listed
+
+
+def _anchor_sets(docs: DataFrame, length: int) -> DataFrame:
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [np.unique(anchors(hashes[:0] if copy else hashes, length)) for hashes, copy, _ in _words(batch)]
         return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "keys": _lists(found)})
 
     return map_slices(docs, rows, "doc_id long, keys array<long>")
@@ -50,26 +74,25 @@ def _extended(docs: DataFrame, length: int) -> DataFrame:
     """The runs of length words around the shared anchors in keys."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, bounds = word_hashes(batch["text"])
         found = []
-        for a, b, keys in zip(bounds[:-1], bounds[1:], batch["keys"], strict=True):
-            if keys.is_valid:
-                shared = np.isin(anchors(hashes[a:b], length), keys.values.to_numpy().view(np.uint64))
-                found.append(np.unique(grams(hashes[a:b], length)[shared]))
-            else:
-                found.append(np.empty(0, np.uint64))
+        for hashes, copy, keys in _words(batch):
+            shared = np.isin(anchors(hashes, length), keys) if len(keys) and not copy else []
+            found.append(np.unique(grams(hashes, length)[shared]) if np.any(shared) else np.empty(0, np.uint64))
         return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "keys": _lists(found)})
 
     return map_slices(docs, rows, "doc_id long, keys array<long>")
 
 
-def _shared(sets: DataFrame) -> DataFrame:
-    """Per document, those of its keys that a document with another doc_id has too; later is
-    the list of those that one with a smaller doc_id has."""
+def _common(sets: DataFrame, later: bool) -> DataFrame:
+    """Per document, those of its keys that another row has too or, if later, those that a
+    smaller doc_id has."""
     rows = sets.where("doc_id IS NOT NULL").select("doc_id", F.explode("keys").alias("key"))
-    common = rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    later = F.when(F.col("doc_id") > F.col("least"), F.col("key"))
-    return rows.join(common.select("key", "least"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.collect_list(later).alias("later"))
+    if later:
+        common = rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("key", "least")
+        found = rows.join(common, "key").where("doc_id > least")
+    else:
+        found = rows.join(rows.groupBy("key").count().where("count > 1").select("key"), "key")
+    return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -83,26 +106,29 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     by_doc = texts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    seeds = _shared(_anchor_sets(texts, length)).select("doc_id", "keys")
-    runs = _shared(_extended(by_doc.join(seeds, "doc_id", "left"), length)).select("doc_id", F.col("later").alias("keys"))
+    by_doc = by_doc.join(_copies(texts), "doc_id", "left")
+    seeds = _common(_anchor_sets(by_doc, length), later=False)
+    runs = _common(_extended(by_doc.join(seeds, "doc_id", "left"), length), later=True)
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, bounds = word_hashes(batch["text"])
-        removed, digests, places = [], [], []
-        for text, a, b, keys in zip(batch["text"], bounds[:-1], bounds[1:], batch["keys"], strict=True):
+        totals, removed, digests, places = [], [], [], []
+        for text, (hashes, copy, keys) in zip(batch["text"], _words(batch), strict=True):
             words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
             cut = np.zeros(len(words) + 1, np.int64)
-            if keys.is_valid and len(keys):
-                starts = np.flatnonzero(np.isin(grams(hashes[a:b], length), keys.values.to_numpy().view(np.uint64)))
+            if copy and len(words) >= length:
+                cut[0] = 1
+            elif len(keys):
+                starts = np.flatnonzero(np.isin(grams(hashes, length), keys))
                 np.add.at(cut, starts, 1)
                 np.add.at(cut, starts + length, -1)
             inside = np.cumsum(cut)[:-1] > 0
             edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+            totals.append(len(words))
             removed.append(int(inside.sum()))
             digests.append(hashlib.sha256(b" ".join(compress(words, ~inside) if removed[-1] else words)).hexdigest())
             places.append(",".join(f"{x}:{y}" for x, y in edges.tolist()))
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_words": np.diff(bounds), "n_removed": pa.array(removed, pa.int64()), "kept_sha256": digests, "repeats": places,
+            "doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_sha256": digests, "repeats": places,
         })
 
     return map_slices(by_doc.join(runs, "doc_id", "left"), rows, "doc_id long, n_words long, n_removed long, kept_sha256 string, repeats string")

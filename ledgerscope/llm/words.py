@@ -101,6 +101,11 @@ def word_hashes(texts: pa.Array, table: bytes | None = None) -> tuple[np.ndarray
     return hashes, np.searchsorted(starts, bounds)
 
 
+def contents(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for all words of each text, in their order."""
+    return _runs(hashes, bounds[:-1], bounds[1:])
+
+
 def grams(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of the k words from each position on; positions with fewer words left are absent."""
     n = len(hashes) - k + 1
