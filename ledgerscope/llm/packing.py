@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerscope.llm.batches import map_slices
 from ledgerscope.session import ship_code
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 PIECES_PER_GROUP = 20_000
 
 
@@ -39,6 +43,24 @@ class Limits(NamedTuple):
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
+#: Letters, then perhaps punctuation: the tokenizer splits such a string in just these two.
+_PLAIN = re.compile(r"([^\W\d_]+)([^\w\s']*)")
+
+
+class _Letters(dict):
+    """Characters as the byte-level model spells them."""
+
+    spell = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelled = self.spell.pre_tokenize_str(chr(code))[0][0]
+        return spelled
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Ids of every string without ASCII white space, as little-endian unsigned 32-bit bytes.
 
@@ -48,28 +70,29 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}
+        self.letters = _Letters()
+        self.older: dict[str | bytes, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+    def __missing__(self, key: str | bytes) -> bytes:
+        """key is a word as bytes, or a part of one as the model spells it."""
+        ids = self.older.pop(key, None)
         if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            ids = self._word(key) if isinstance(key, bytes) else _packed([t.id for t in self.tokenizer.model.tokenize(key)])
+        if len(self) >= CACHED_WORDS:  # words in use move on to the new cache
+            self.older = dict(self)
+            self.clear()
+        self[key] = ids
         return ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) + len(self.parts) > CACHED_WORDS:
-            self.clear()
-            self.parts.clear()
+    def _word(self, word: bytes) -> bytes:
         text = word.decode()
         if "<|" in text:  # may hold a special token
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        elif word.isalpha() and word.islower():
-            return self._part(text)
-        else:
-            normal = self.tokenizer.normalizer.normalize_str(text)
-            ids = b"".join(self._part(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-        self[word] = ids
-        return ids
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        plain = _PLAIN.fullmatch(text.lower())
+        if plain and plain[1].isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
+            return b"".join([self[part.translate(self.letters)] for part in plain.groups() if part])
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return b"".join([self[part] for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +105,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 4096,
     for, ids as bytes. end_id closes every document; only longer ones than most are cut."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids_of, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+        ids_of, end = word_ids(tokenizer), _packed([end_id])
         source, piece, start, length, crc, ids = [], [], [], [], [], []
         for i, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
             tokens = b"".join([ids_of[word] for word in (text or b"").split()] + [end])
