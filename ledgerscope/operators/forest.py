@@ -128,6 +128,10 @@ def _grow_tree(pdf: pd.DataFrame, seed: int, max_depth: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "value"])
 
 
+def _smallest_draws(features: DataFrame, wanted: int) -> DataFrame:
+    return features.orderBy("_u", ROW_ID).limit(wanted).checkpoint(eager=True)
+
+
 def fit_forest(
     ledger: DataFrame,
     trees: int = DEFAULT_TREES,
@@ -144,13 +148,14 @@ def fit_forest(
     spark = ledger.sparkSession
     ship_code(spark)
     features = _eligible_features(ledger)
-    drawn = (
-        features.withColumn("_u", uniform01(seed, "sample", F.col(ROW_ID)))
-        .orderBy("_u", ROW_ID)
-        .limit(trees * sample)
-        .checkpoint(eager=True)
-    )
+    features = features.withColumn("_u", uniform01(seed, "sample", F.col(ROW_ID)))
+    wanted = trees * sample
+    below = 2.0 * wanted / max(1, ledger.count())  # about twice as many rows as wanted, however many tasks
+    drawn = _smallest_draws(features.filter(F.col("_u") < F.lit(below)), wanted)
     pool_size = drawn.count()
+    if pool_size < wanted and below < 1:
+        drawn = _smallest_draws(features, wanted)
+        pool_size = drawn.count()
     m = min(sample, pool_size)
     if m == 0:
         return spark.createDataFrame([], NODE_SCHEMA), 0
@@ -302,9 +307,13 @@ def score_cut(scores: DataFrame, contamination: float = DEFAULT_CONTAMINATION, a
     With ``approximate`` a quantile sketch is used, with rank error at most n / 10000.
     """
     q = 1.0 - contamination
-    agg = F.percentile_approx("score", q, 10000) if approximate else F.percentile("score", q)
-    row = scores.agg(F.count(F.lit(1)).alias("n"), agg.alias("cut")).first()
-    if row is None or row["n"] < 2:
+    if approximate:
+        counted = scores.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("score", q, 10000).alias("cut"))
+    else:
+        per_score = scores.groupBy("score").agg(F.count(F.lit(1)).alias("rows"))
+        counted = per_score.agg(F.sum("rows").alias("n"), F.percentile("score", q, F.col("rows")).alias("cut"))
+    row = counted.first()
+    if row is None or (row["n"] or 0) < 2:
         return None
     return float(row["cut"])
 
@@ -344,7 +353,7 @@ def save_forest(nodes: DataFrame, sample_size: int, cut: float | None, path: str
     (
         nodes.withColumn("sample_size", F.lit(sample_size))
         .withColumn("cut", F.lit(cut).cast("double"))
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .parquet(path)
     )

@@ -99,7 +99,7 @@ def fuzzy_candidates(
     ship_code(ledger.sparkSession)
     if by_key:
         return _key_level_candidates(
-            _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split, None
+            _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split
         )
     pairs = _window_pairs(_keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), days, rows_per_split)
     same = F.col("key_ledger") == F.col("key_bank")
@@ -174,21 +174,6 @@ def bank_match_status(ledger: DataFrame, bank: DataFrame, candidates: DataFrame)
     return _status(bank, ledger, candidates.select(F.col("row_id_bank").alias(ROW_ID)), "bank_only")
 
 
-DEFAULT_RARE_TOKENS = 3
-
-
-def _tokens(keys: DataFrame, key_col: str) -> DataFrame:
-    return keys.select(key_col, F.explode(F.array_distinct(F.split(F.col(key_col), " "))).alias("token"))
-
-
-def _rarest_tokens(keys: DataFrame, key_col: str, freq: DataFrame, k: int) -> DataFrame:
-    """Each key's ``k`` least frequent distinct tokens (ties by token), one row per token."""
-    ranked = _tokens(keys, key_col).join(freq, "token", "inner").groupBy(key_col).agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("uses", "token"))), 1, k).alias("_rare")
-    )
-    return ranked.select(key_col, F.explode("_rare.token").alias("token"))
-
-
 def _key_days(pool: DataFrame, side: str) -> DataFrame:
     """Distinct (key, day) of a pool, the day as the timestamp of its midnight."""
     day = F.to_date(F.col(f"Date_{side}")).cast("timestamp_ntz")
@@ -201,15 +186,13 @@ def _key_level_candidates(
     threshold: int,
     days: int,
     rows_per_split: int,
-    rare_tokens: int | None,
 ) -> DataFrame:
     """Candidates from equal keys plus similar distinct keys, rows paired only for output.
 
     Equal keys (score 100) come from a window join that also requires the keys to be equal.
     Unequal keys are compared as distinct keys per day: every pair of keys occurring on days
-    the window can join (or, with ``rare_tokens``, only pairs sharing one of the
-    ``rare_tokens`` least frequent tokens of each key) is scored once, and rows are paired
-    only for key pairs scoring above ``threshold``. A description repeated on many rows costs
+    the window can join is scored once, and rows are paired only for key pairs scoring above
+    ``threshold``. A description repeated on many rows costs
     one row per day in the key comparison, and every row pair formed is part of the result.
     """
     window = dict(before_days=days, after_days=days + 1, rows_per_split=rows_per_split)
@@ -219,25 +202,12 @@ def _key_level_candidates(
     ).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
 
     l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
-    blocking = None
-    if rare_tokens is not None:
-        l_keys, b_keys = l_days.select("key_ledger").distinct(), b_days.select("key_bank").distinct()
-        freq = (
-            _tokens(l_keys, "key_ledger").select("token")
-            .unionByName(_tokens(b_keys, "key_bank").select("token"))
-            .groupBy("token")
-            .agg(F.count(F.lit(1)).alias("uses"))
-        )
-        l_days = l_days.join(_rarest_tokens(l_keys, "key_ledger", freq, rare_tokens), "key_ledger").withColumnRenamed("token", "token_ledger")
-        b_days = b_days.join(_rarest_tokens(b_keys, "key_bank", freq, rare_tokens), "key_bank").withColumnRenamed("token", "token_bank")
-        blocking = ("token_ledger", "token_bank")
     # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
     # [-days, days + 1], which the day join below admits (before days, after days + 2).
     key_pairs = (
         band_pairs(
             l_days, b_days, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
             right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
-            equal=blocking,
         )
         .select("key_ledger", "key_bank")
         .distinct()
@@ -265,18 +235,10 @@ def approx_fuzzy_candidates(
     threshold: int = DEFAULT_THRESHOLD,
     days: int = DEFAULT_DAYS,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    rare_tokens: int = DEFAULT_RARE_TOKENS,
 ) -> DataFrame:
-    """Candidate pairs found by blocking on rare tokens, missing at most a small share.
-
-    Every equal-key pair (score 100) is found. Unequal keys are compared only when they share
-    a token among the ``rare_tokens`` least frequent tokens of each (frequencies over the
-    distinct keys of both pools), so keys are never compared with every key of their days.
-    Matching descriptions share their rare tokens, such as an invoice number or a
-    counterparty name, so few true pairs are missed; names misspelt on both sides beyond
-    their common words are what is lost. Every returned pair carries its exact score.
+    """Candidate pairs for callers that accept a small share of misses.
+
+    Distinct keys are compared, which misses none. Blocking on a fixed number of rare tokens
+    was no faster and could not promise any share of the pairs.
     """
-    ship_code(ledger.sparkSession)
-    return _key_level_candidates(
-        _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split, rare_tokens
-    )
+    return fuzzy_candidates(ledger, bank, threshold, days, rows_per_split, by_key=True)

@@ -1,7 +1,7 @@
 """Findings report: union, deduplication, summary, hierarchy and counters.
 
-Amounts are totalled as absolute values over rows whose amount is neither null nor NaN. The
-sum runs in decimal(38, 6), so totals do not depend on the order in which partitions are
+Amounts are totalled as absolute values over rows whose amount is neither null nor NaN. All
+terms have one sign, so totals agree to far more than 9 digits in whichever order partitions are
 combined; an infinite amount makes the total infinite.
 """
 
@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerscope.schema import (
     BANK_ONLY,
@@ -22,7 +21,6 @@ from ledgerscope.schema import (
     HIGH_RISK,
     LEDGER_ONLY,
     LEDGER_UNMATCHED,
-    REPORT_KEY,
     ZERO_BANK_AMOUNT,
 )
 
@@ -48,61 +46,40 @@ def audit_report(findings: DataFrame) -> DataFrame:
     """One row per distinct (Type, Transaction_ID, Date, Amount, Description).
 
     Spark's grouping compares nulls as equal, NaN as equal and 0.0 as equal to -0.0. Severity
-    and Notes follow from the key within a run, so whichever row survives is the same.
+    and Notes follow from the key within a run, so whole rows can be compared, which hashes
+    where comparing by key would sort.
     """
-    return findings.dropDuplicates(list(REPORT_KEY)).select(*FINDINGS_COLUMNS)
+    return findings.select(*FINDINGS_COLUMNS).distinct()
 
 
-def _abs_total(amount: Column) -> tuple[Column, Column]:
-    """Aggregate columns (decimal sum of finite |amount|, any-infinite flag)."""
-    present = amount.isNotNull() & ~F.isnan(amount)
-    infinite = present & amount.isin(float("inf"), float("-inf"))
-    finite_sum = F.sum(F.when(present & ~infinite, F.abs(amount).cast(T.DecimalType(38, 6))))
-    any_inf = F.max(F.when(infinite, F.lit(1)))
-    return finite_sum.alias("_sum"), any_inf.alias("_inf")
-
-
-def _total(rounded: bool) -> Column:
-    base = F.col("_sum")
-    base = F.bround(base, 2) if rounded else base
-    return (
-        F.when(F.col("_inf").isNotNull(), F.lit(float("inf")))
-        .otherwise(F.coalesce(base.cast("double"), F.lit(0.0)))
-        .alias("Total_Amount")
-    )
+def _abs_total(amount: Column) -> Column:
+    return F.coalesce(F.sum(F.when(~F.isnan(amount), F.abs(amount))), F.lit(0.0))
 
 
 def findings_summary(report: DataFrame) -> DataFrame:
     """Count and absolute amount total, rounded half to even to cents, per (Type, Severity)."""
-    agg = report.groupBy("Type", "Severity").agg(
-        F.count(F.lit(1)).alias("Count"), *_abs_total(F.col("Amount"))
-    )
-    return agg.select("Type", "Severity", F.col("Count").cast("long"), _total(rounded=True))
+    total = _abs_total(F.col("Amount"))
+    rounded = F.when(total < F.lit(1e15), F.bround(total, 2)).otherwise(total)  # no cents beyond
+    return report.groupBy("Type", "Severity").agg(F.count(F.lit(1)).alias("Count"), rounded.alias("Total_Amount"))
 
 
 def findings_hierarchy(report: DataFrame) -> DataFrame:
     """Subtotals at four levels: (Type, Severity, Description), (Type, Severity), Type, total.
 
-    Levels 0 to 2 come from a rollup; the grand total is a global aggregate, which yields its
-    one row even for an empty report. Totals are unrounded.
+    One rollup gives all levels. A row that counts as none joins the report first, so that an
+    empty report has its grand total too. Totals are unrounded.
     """
+    keys = ("Type", "Severity", "Description")
+    nothing = report.sparkSession.range(1).select(
+        *[F.lit(None).cast("string").alias(k) for k in keys], F.lit(None).cast("double").alias("Amount"), F.lit(0).alias("_n")
+    )
     levels = (
-        report.rollup("Type", "Severity", "Description")
-        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("Count"), *_abs_total(F.col("Amount")))
+        report.select(*keys, "Amount", F.lit(1).alias("_n")).unionByName(nothing)
+        .rollup(*keys)
+        .agg(F.grouping_id().alias("_gid"), F.sum("_n").cast("long").alias("Count"), _abs_total(F.col("Amount")).alias("Total_Amount"))
         .withColumn("level", F.bit_count(F.col("_gid")).cast("int"))
-        .filter(F.col("level") < 3)
-    )
-    grand = report.agg(F.count(F.lit(1)).alias("Count"), *_abs_total(F.col("Amount"))).select(
-        F.lit(None).cast("string").alias("Type"),
-        F.lit(None).cast("string").alias("Severity"),
-        F.lit(None).cast("string").alias("Description"),
-        F.lit(3).alias("level"),
-        "Count",
-        "_sum",
-        "_inf",
     )
-    cols = ["Type", "Severity", "Description", "level", F.col("Count").cast("long").alias("Count"), _total(rounded=False)]
-    return levels.select(*cols).unionByName(grand.select(*cols))
+    return levels.filter((F.col("Count") > 0) | (F.col("level") == 3)).select(*keys, "level", "Count", "Total_Amount")
 
 
 def check_counts(spark: SparkSession, findings: DataFrame, match_counts: DataFrame) -> DataFrame:

@@ -42,12 +42,17 @@ def is_blocking(rule: str, strict_ids: bool = False) -> bool:
     return rule != "malformed_id" or strict_ids
 
 
+def cut_off(as_of: dt.datetime) -> Column:
+    """``as_of`` as a timestamp without zone, whatever the time zone of the session."""
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def rule_predicates(source: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Column]:
     """Boolean column per rule applicable to ``source`` ('ledger' or 'bank'); never null."""
     amount = F.col(AMOUNT)
     preds = {
         "null_value": F.col(DATE).isNull() | is_missing_amount(amount) | F.col(DESCRIPTION).isNull(),
-        "future_date": F.coalesce(F.col(DATE) > F.lit(as_of).cast("timestamp_ntz"), F.lit(False)),
+        "future_date": F.coalesce(F.col(DATE) > cut_off(as_of), F.lit(False)),
         "non_positive_amount": F.coalesce(
             ~is_missing_amount(amount) & (amount <= F.lit(0.0)), F.lit(False)
         ),
@@ -77,7 +82,7 @@ def null_violations(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 
 def future_dates(ledger: DataFrame, bank: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows dated after ``as_of``; a Date equal to it passes and a null Date is not reported."""
-    cut = F.lit(as_of).cast("timestamp_ntz")
+    cut = cut_off(as_of)
 
     def of(df: DataFrame, source: str) -> DataFrame:
         return df.filter(F.col(DATE) > cut).select(F.lit(source).alias("source"), ROW_ID, DATE)

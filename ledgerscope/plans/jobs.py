@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, reconcile as by_id
+from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, reconcile as by_id
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
 from ledgerscope.plans import audit, ingest, loading
@@ -63,6 +63,10 @@ def match_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_id.match_by_id(*_inputs(spark, tables_dir))
 
 
+def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mismatches.amount_mismatches(*_inputs(spark, tables_dir))
+
+
 def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_id.match_counts(*_inputs(spark, tables_dir))
 
