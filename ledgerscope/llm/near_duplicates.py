@@ -5,19 +5,21 @@ bins, and the least hash of each bin is the signature. Empty bins copy a full on
 hash of the bin's own number picks, so that sparse documents keep independent bins. Bands of
 bins make the buckets. Equal sets are collapsed first. Within a bucket, every document is
 compared with only two centres, in the shape of a star, and links are confirmed on full sets.
-Buckets that still hold unconnected documents then compare each of those with the others whose
-size and sketch allow a link, so that no link that the buckets offer is lost.
+Buckets that still hold unconnected documents then compare each of those with the others. A
+sketch of every set bounds how many shingles two sets differ in, so that only pairs close to
+the limit are formed and confirmed, and no link that the buckets offer is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import map_slices, stored
@@ -27,9 +29,11 @@ from ledgerscope.session import ship_code
 
 #: Documents with a similarity of 0.8 share one of 28 bands of 6 bins with a chance of 0.9998.
 BANDS, ROWS = 28, 6
-#: One bit each of 64 bins makes a sketch. Documents with a similarity of 0.8 differ in 6.4 bits
-#: on average, and in more than 20 with a chance below one in a million.
-SKETCH_BITS = 20
+#: A sketch has one bit for the parity of the shingles that hash to it, so two sketches never
+#: differ in more bits than the sets in shingles. Sets of up to SKETCH_SET shingles are sketched
+#: whole. Larger ones are halved by hash until they fit, and the bound then holds with a slack of
+#: SLACK standard deviations (a miss in about three million).
+SKETCH_WORDS, SKETCH_SET, SLACK = 16, 512, 5
 
 
 @lru_cache(maxsize=4)
@@ -54,9 +58,31 @@ def signature(shingles: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     return values
 
 
-def sketches(signatures: np.ndarray) -> np.ndarray:
-    """64 bits for every row of signatures."""
-    return np.packbits((mix(signatures[:, :64]) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)[:, 0]
+def halvings(size: int) -> int:
+    """How often a set of that size is halved to fit its sketch."""
+    return max(0, (size - 1) // SKETCH_SET).bit_length()
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity bits of a sorted set, halved as often as its size asks for, then once more often."""
+    parts = []
+    for times in (halvings(len(shingles)), halvings(len(shingles)) + 1):
+        kept = shingles[: np.searchsorted(shingles, np.uint64((1 << 64 - times) - 1), "right")]
+        odd = np.bincount((mix(kept) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+        parts.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return np.concatenate(parts)
+
+
+def _close(percent: int) -> Column:
+    """Whether the sketches and sizes of rows x and y allow a similarity of that percentage."""
+    times = F.greatest("x.halvings", "y.halvings")
+    first = [F.when(F.col(f"{side}.halvings") < times, SKETCH_WORDS).otherwise(0) for side in "xy"]
+    words = [[F.get(f"{side}.sketch", at + i) for i in range(SKETCH_WORDS)] for side, at in zip("xy", first, strict=True)]
+    apart = reduce(add, (F.bit_count(one.bitwiseXOR(other)) for one, other in zip(*words, strict=True)))
+    limit = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent) / F.pow(F.lit(2.0), times)
+    sizes = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    unlike = F.abs(F.col("x.halvings") - F.col("y.halvings")) > 1
+    return sizes & (unlike | (apart <= limit + F.when(times > 0, SLACK * F.sqrt(limit)).otherwise(0)))
 
 
 def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
@@ -87,11 +113,12 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
             "doc_id": batch["doc_id"],
             "n_shingles": sizes,
             "set_id": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            "sketch": sketches(signatures),
+            "halvings": [halvings(n) for n in sizes.tolist()],
+            "sketch": pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
             "bands": pa.array(list(band_keys(signatures)), pa.list_(pa.int64())),
         })
 
-    return map_slices(docs.select("doc_id", "text"), rows, "doc_id long, n_shingles long, set_id binary, sketch long, bands array<long>")
+    return map_slices(docs.select("doc_id", "text"), rows, "doc_id long, n_shingles long, set_id binary, halvings long, sketch array<long>, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -133,8 +160,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = stored(_signed(docs, shingle_words))
     known = signed.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
     classes = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("node")))
-    nodes = known.join(classes, "set_id").where("doc_id = node").select("node", "n_shingles", "sketch", "bands")
-    buckets = nodes.select("node", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
+    nodes = known.join(classes, "set_id").where("doc_id = node").select("node", "n_shingles", "halvings", "sketch", "bands")
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     buckets = stored(buckets.join(ends, "bucket"))
 
@@ -145,15 +172,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(spokes, sets, percent))
 
     joined = components(links)
-    member = buckets.select("bucket", "node", "n_shingles", "sketch").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    member = buckets.select("bucket", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = member.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = groups.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    member = stored(member.join(main.select("bucket", F.col("main.component").alias("main")), "bucket"))
-    left = member.where("component <> main").select("bucket", F.col("node").alias("x"), F.col("component").alias("own"), F.col("n_shingles").alias("size"), F.col("sketch").alias("bits"))
-    close = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
-    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("sketch"))) <= SKETCH_BITS
-    rest = left.join(member, "bucket").where((F.col("own") != F.col("component")) & close & alike)
-    rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti")
+    member = member.join(main.select("bucket", F.col("main.component").alias("main")), "bucket")
+    member = stored(member.join(nodes.drop("bands"), "node"))
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+    rest = member.where("component <> main").alias("x").join(member.alias("y"), apart & _close(percent))
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti")
     more = stored(_confirmed(rest, sets, percent))
 
     joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -13,7 +13,7 @@ from corpus import LOWER, SCHEMA, documents, groups, words
 from ledgerscope.llm.components import components
 from ledgerscope.llm.embedding_duplicates import lattice_points, near_duplicate_vectors
 from ledgerscope.llm.mixing import mix, mixed_documents
-from ledgerscope.llm.near_duplicates import keep_one_each, near_duplicates
+from ledgerscope.llm.near_duplicates import halvings, keep_one_each, near_duplicates, sketch
 from ledgerscope.llm.packing import Limits, best_fit, pack
 from ledgerscope.llm.repeated_passages import remove_repeats
 from ledgerscope.llm.web_archive import CaptureIndex, read_archives, url_key, write_archives
@@ -53,6 +53,21 @@ def test_near_duplicates(docs, size):
         assert sorted(r["doc_id"] for r in keep_one_each(docs).collect()) == sorted(i for i in sets if least[i] == i)
 
 
+@pytest.mark.parametrize("size", [1, 40, 512, 520, 3000])
+def test_sketches_bound_the_difference(size):
+    draw = np.random.default_rng(size)
+    for changed in (0, size // 9, size // 2):
+        pool = np.unique(draw.integers(0, 1 << 64, size + changed, np.uint64, endpoint=False))
+        order = draw.permutation(pool)
+        one, other = np.sort(order[:size]), np.sort(order[changed:])
+        times = max(halvings(len(one)), halvings(len(other)))
+        a, b = (np.split(sketch(s), 2)[times - halvings(len(s))] for s in (one, other))
+        apart = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        expected = 2 * changed / 2**times
+        assert apart <= expected + (5 * expected**0.5 if times else 0)
+        assert apart >= expected / 2 - 5 * expected**0.5
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (4, None), (4, None)], "doc_id long, text string")
     assert keep_one_each(rows).count() == 4
