@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.similarity import lcs_length, may_exceed, similarity_score, token_sort_key
 from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT, band_pairs
+from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.session import ship_code
 from ledgerscope.schema import (
     BANK_ONLY,
@@ -133,7 +134,10 @@ def fuzzy_best_match(candidates: DataFrame) -> DataFrame:
 
 
 def ledger_unmatched(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
-    """'Ledger Unmatched' findings: ID-less ledger rows that no bank row resembles in the window."""
+    """'Ledger Unmatched' findings: ID-less ledger rows that no bank row resembles in the window.
+
+    Of candidates (pairs, or the result of ``rows_with_candidates``) only the IDs count.
+    """
     matched = candidates.select(F.col("row_id_ledger").alias(ROW_ID)).distinct()
     return as_findings(idless(ledger).join(matched, ROW_ID, "left_anti"), LEDGER_UNMATCHED)
 
@@ -180,6 +184,76 @@ def _key_days(pool: DataFrame, side: str) -> DataFrame:
     return pool.select(f"key_{side}", day.alias(f"day_{side}")).distinct()
 
 
+def _similar_keys(lp: DataFrame, bp: DataFrame, threshold: int, days: int, rows_per_split: int) -> DataFrame:
+    """key_ledger, _similar_key and score of unequal keys scoring above threshold.
+
+    Only keys that occur on days the window can join are compared, each pair of them once.
+    """
+    l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
+    # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
+    # [-days, days + 1], which the day join below admits (before days, after days + 2).
+    return (
+        band_pairs(
+            l_days, b_days, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
+            right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
+        )
+        .select("key_ledger", "key_bank")
+        .distinct()
+        .filter(F.col("key_ledger") != F.col("key_bank"))
+        .withColumn("len_ledger", F.length("key_ledger"))
+        .withColumn("len_bank", F.length("key_bank"))
+        .filter(may_exceed(F.col("len_ledger"), F.col("len_bank"), F.col("key_ledger"), F.col("key_bank"), threshold))
+        .withColumn("_lcs", lcs_length(F.col("key_ledger"), F.col("key_bank")))
+        .withColumn("score", similarity_score(F.col("_lcs"), F.col("len_ledger"), F.col("len_bank")))
+        .filter(F.col("score") > F.lit(threshold))
+        .select("key_ledger", F.col("key_bank").alias("_similar_key"), "score")
+    )
+
+
+def rows_with_candidates(
+    ledger: DataFrame,
+    bank: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    days: int = DEFAULT_DAYS,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+) -> DataFrame:
+    """Every ID-less row that has a candidate, without forming the pairs.
+
+    One row per ledger row (row_id_bank null) and per bank row (row_id_ledger null). Each row
+    looks up equal and similar keys of the other side in a table of the first and last time of
+    every key on every day. Days between the ends of the row's window lie wholly inside it; on
+    its first day the key's last time decides, on its last day the key's first time. So a
+    description that many rows of a day share costs no more than those rows. The ID-less rows
+    with their keys are written once to the checkpoint folder.
+    """
+    ship_code(ledger.sparkSession)
+    shared_folder(ledger.sparkSession)
+    lp, bp = _keyed_pool(ledger, "ledger").checkpoint(), _keyed_pool(bank, "bank").checkpoint()
+    rows = lp.select(F.lit(True).alias("in_ledger"), F.col("row_id_ledger").alias("id"), F.col("Date_ledger").alias("time"), F.col("key_ledger").alias("key"))
+    rows = rows.union(bp.select(F.lit(False), "row_id_bank", "Date_bank", "key_bank"))
+    spans = rows.groupBy((~F.col("in_ledger")).alias("in_ledger"), F.col("key").alias("other_key"), F.to_date("time").alias("day")).agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    both_ways = F.inline(F.array(
+        F.struct(F.lit(True).alias("in_ledger"), F.col("key_ledger").alias("key"), F.col("_similar_key").alias("other_key")),
+        F.struct(F.lit(False).alias("in_ledger"), F.col("_similar_key").alias("key"), F.col("key_ledger").alias("other_key")),
+    ))
+    links = _similar_keys(lp, bp, threshold, days, rows_per_split).select(both_ways)
+    probes = rows.withColumn("other_key", F.col("key")).unionByName(rows.join(links, ["in_ledger", "key"]))
+
+    in_ledger, time = F.col("in_ledger"), F.col("time")
+    back, ahead = F.when(in_ledger, days + 1).otherwise(days), F.when(in_ledger, days).otherwise(days + 1)
+    start, end = time - F.make_dt_interval(back), time + F.make_dt_interval(ahead)
+    inside = F.when(in_ledger, (F.col("last_time") > start) & (F.col("first_time") <= end)).otherwise(
+        (F.col("last_time") >= start) & (F.col("first_time") < end)
+    )
+    day = F.explode(F.sequence(F.date_sub(F.to_date(time), back), F.date_add(F.to_date(time), ahead))).alias("day")
+    found = probes.select("in_ledger", "id", "time", "other_key", day).join(spans, ["in_ledger", "other_key", "day"]).where(inside)
+    return found.select("in_ledger", "id").distinct().select(
+        F.when(in_ledger, F.col("id")).alias("row_id_ledger"), F.when(~in_ledger, F.col("id")).alias("row_id_bank")
+    )
+
+
 def _key_level_candidates(
     lp: DataFrame,
     bp: DataFrame,
@@ -201,25 +275,7 @@ def _key_level_candidates(
         right_time="Date_bank", equal=("key_ledger", "key_bank"), **window,
     ).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
 
-    l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
-    # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
-    # [-days, days + 1], which the day join below admits (before days, after days + 2).
-    key_pairs = (
-        band_pairs(
-            l_days, b_days, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
-            right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
-        )
-        .select("key_ledger", "key_bank")
-        .distinct()
-        .filter(F.col("key_ledger") != F.col("key_bank"))
-        .withColumn("len_ledger", F.length("key_ledger"))
-        .withColumn("len_bank", F.length("key_bank"))
-        .filter(may_exceed(F.col("len_ledger"), F.col("len_bank"), F.col("key_ledger"), F.col("key_bank"), threshold))
-        .withColumn("_lcs", lcs_length(F.col("key_ledger"), F.col("key_bank")))
-        .withColumn("score", similarity_score(F.col("_lcs"), F.col("len_ledger"), F.col("len_bank")))
-        .filter(F.col("score") > F.lit(threshold))
-        .select("key_ledger", F.col("key_bank").alias("_similar_key"), "score")
-    )
+    key_pairs = _similar_keys(lp, bp, threshold, days, rows_per_split)
     ledger_side = lp.select("row_id_ledger", "Date_ledger", "key_ledger").join(key_pairs, "key_ledger").drop("key_ledger")
     similar = band_pairs(
         ledger_side, bp.select("row_id_bank", "Date_bank", "key_bank"), left_key="row_id_ledger",

@@ -2,9 +2,9 @@
 
 The checks read the same two inputs and none reads another's output, so in Spark they are
 branches of one union. Only the validation gate, the forest fit and the written outputs run
-actions; the candidate pairs of the description match, used by two branches, are checkpointed
+actions; the rows matched by description, used by two branches, are checkpointed
 to the shared folder once so that both branches reuse them and a lost executor does not
-recompute the pair join.
+recompute the match.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def reconcile(
 ) -> DataFrame:
     """All reconciliation findings: one-sided IDs and ID-less rows left unmatched."""
     if candidates is None:
-        candidates = fuzzy.fuzzy_candidates(ledger, bank, threshold, days, rows_per_split)
+        candidates = fuzzy.rows_with_candidates(ledger, bank, threshold, days, rows_per_split)
     return rep.all_findings(
         by_id.ledger_only(ledger, bank),
         by_id.bank_only(ledger, bank),
@@ -76,9 +76,9 @@ def five_checks(
 
 
 def shared_candidates(ledger: DataFrame, bank: DataFrame) -> DataFrame:
-    """Candidate pairs written once to the checkpoint folder, for reuse by several branches."""
+    """IDs of rows with a candidate, written once to the checkpoint folder for several branches."""
     shared_folder(ledger.sparkSession)
-    return fuzzy.fuzzy_candidates(ledger, bank).checkpoint(eager=True)
+    return fuzzy.rows_with_candidates(ledger, bank).checkpoint(eager=True)
 
 
 def write_report(report: DataFrame, out_dir: str) -> DataFrame:

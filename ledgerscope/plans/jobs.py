@@ -112,22 +112,22 @@ def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
-    return fuzzy.ledger_unmatched(ledger, fuzzy.fuzzy_candidates(ledger, bank))
+    return fuzzy.ledger_unmatched(ledger, fuzzy.rows_with_candidates(ledger, bank))
 
 
 def bank_unmatched_idless(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
-    return fuzzy.bank_unmatched_idless(bank, fuzzy.fuzzy_candidates(ledger, bank))
+    return fuzzy.bank_unmatched_idless(bank, fuzzy.rows_with_candidates(ledger, bank))
 
 
 def ledger_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
-    return fuzzy.ledger_match_status(ledger, bank, fuzzy.fuzzy_candidates(ledger, bank))
+    return fuzzy.ledger_match_status(ledger, bank, fuzzy.rows_with_candidates(ledger, bank))
 
 
 def bank_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
-    return fuzzy.bank_match_status(ledger, bank, fuzzy.fuzzy_candidates(ledger, bank))
+    return fuzzy.bank_match_status(ledger, bank, fuzzy.rows_with_candidates(ledger, bank))
 
 
 def _with_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -91,10 +91,34 @@ def test_candidates_match_brute_force(spark, data_root, folder):
     want = brute_candidates(pool_l, pool_b)
     got = {(r["row_id_ledger"], r["row_id_bank"]): r["score"] for r in fuzzy.fuzzy_candidates(ledger, bank).collect()}
     assert got == want
+    matched = fuzzy.rows_with_candidates(ledger, bank).collect()
+    assert sorted(r["row_id_ledger"] for r in matched if r["row_id_bank"] is None) == sorted({l for l, _ in want})
+    assert sorted(r["row_id_bank"] for r in matched if r["row_id_ledger"] is None) == sorted({b for _, b in want})
     pairs = fuzzy.date_window_pairs(ledger, bank)
     assert pairs.count() == pairs.select("row_id_ledger", "row_id_bank").distinct().count()
 
 
+def test_matched_rows_at_the_ends_of_the_window(spark):
+    at = dt.datetime(2023, 5, 10, 14, 30)
+    gaps = [dt.timedelta(days=n, microseconds=m) for n in (-3, -2, 0, 2, 3) for m in (-1, 0, 1)]
+    schema = "row_id long, Date timestamp_ntz, Description string, Transaction_ID string"
+    for i, gap in enumerate(gaps):
+        for text in ("Payment to Kestrel", "payment to kestrels"):
+            ledger = spark.createDataFrame([(1, at + gap, "Payment to Kestrel", None)], schema)
+            bank = spark.createDataFrame([(2, at, text, None)], schema)
+            if i % 3 == 1 or text[0] == "P":
+                inside = dt.timedelta(days=-2) <= gap < dt.timedelta(days=3)
+                assert fuzzy.rows_with_candidates(ledger, bank).count() == (2 if inside else 0), (gap, text)
+
+
+def test_matched_rows_of_a_hot_description_form_no_pairs(spark):
+    """Both sides hold 100,000 rows of one description on one day; their pairs would be 10 billion."""
+    rows = spark.range(100_000).selectExpr(
+        "id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", "'Card settlement batch' AS Description", "CAST(NULL AS string) AS Transaction_ID"
+    )
+    assert fuzzy.rows_with_candidates(rows, rows).count() == 200_000
+
+
 def test_salted_window_join_gives_the_same_pairs(spark, sf001):
     ledger, bank = read_ledger(spark, sf001), read_bank(spark, sf001)
     plain = fuzzy.date_window_pairs(ledger, bank)
