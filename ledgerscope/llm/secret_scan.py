@@ -1,10 +1,10 @@
 """Secret scans: fixed formats, and stretches of high character entropy.
 
 Fixed formats are assignments to names such as ``password``, cloud access keys and long
-hexadecimal strings. Further secrets are found in candidate strings, long runs of one
-character class. A window slides over each; its Shannon entropy follows from counts that
-change by one character in and one out. Stretches above the limit of their class are secrets,
-unless an allow-list knows the string as harmless.
+hexadecimal strings. Further secrets are found in candidate strings, long runs of the characters
+that keys are written in. A window slides over each; its Shannon entropy follows from counts that
+change by one character in and one out. If any window reaches the limit of its character class,
+the whole candidate is a secret, unless an allow-list knows it as harmless.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerscope.llm.batches import map_slices
-from ledgerscope.llm.spans import Span, digest, outside, replaced, written
+from ledgerscope.llm.spans import Span, blanked, digest, replaced, written
 
 KINDS = ("assign", "access", "hex", "entropy")
 MARK = "[SECRET]"
@@ -29,17 +29,22 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _ANY = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-z+/_=-]{16}"""
 
 WINDOW = 20
-#: Candidate strings of each character class, and the entropy in bits a character from which
-#: a window of them counts as random. Twenty different characters have 4.32 bits.
+_CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{20,}")
+#: Runs of each character class in a candidate, and the entropy in bits a character from which a
+#: window of them counts as random. Of windows drawn at random from 16, 36 and 62 characters, 999
+#: in 1,000 have at least 2.7, 3.24 and 3.48 bits.
 CLASSES = (
-    (re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![0-9A-Za-z])"), 3.0),
-    (re.compile(r"(?<![0-9A-Za-z+/_=-])[0-9A-Za-z+/_=-]{20,}"), 3.9),
+    (re.compile(r"(?<![0-9A-Za-z])[0-9A-F]{20,}(?![0-9A-Za-z])"), 2.7),
+    (re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-z]{20,}|[0-9A-Z]{20,})(?![0-9A-Za-z])"), 3.24),
+    (re.compile(r".+"), 3.48),
 )
+#: A number, or a word or several in camel case, perhaps with a short number.
+_WORD = r"(?:[0-9]+|[A-Z]{2,}[0-9]{0,4}|[A-Za-z][a-z]*(?:[A-Z][a-z]+)*[0-9]{0,4})"
 #: Harmless strings: one letter case without digits, digits and dashes, UUIDs, paths of plain
 #: words, placeholders.
 ALLOWED = re.compile(
     r"[a-z/_=+-]+|[A-Z/_=+-]+|[0-9+/_=-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-    r"|/?([A-Za-z][a-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z][a-z]*[0-9]{0,4}[/_=+-]*|.*(?i:example|sample|placeholder|xxxx).*"
+    rf"|[/_=+-]*(?:{_WORD}[/_=+-]+)*{_WORD}[/_=+-]*|.*(?i:example|sample|placeholder|xxxx).*"
 )
 _CLOGC = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -73,16 +78,16 @@ def fixed_formats(text: str) -> list[Span]:
 
 
 def high_entropy(text: str) -> list[Span]:
-    found: list[Span] = []
-    for pattern, limit in CLASSES:
-        for m in pattern.finditer(text):
-            if not ALLOWED.fullmatch(m[0]):
-                found += outside([Span(m.start() + a, 3, m.start() + b) for a, b in random_stretches(m[0], limit)], found)
-    return found
+    """The candidates that hold a random window, each as a whole."""
+    return [
+        Span(m.start(), 3, m.end())
+        for m in _CANDIDATE.finditer(text)
+        if not ALLOWED.fullmatch(m[0]) and any(random_stretches(run, limit) for pattern, limit in CLASSES for run in pattern.findall(m[0]))
+    ]
 
 
 def scan(texts: pa.Array) -> list[tuple[list[Span], list[Span]]]:
-    """For every text its spans of fixed format, and the further ones outside those."""
+    """For every text its spans of fixed format, and the further ones that those do not cover."""
     likely = pc.match_substring_regex(texts, _ANY).to_pylist()
     out = []
     for text, look in zip(texts, likely, strict=True):
@@ -91,7 +96,9 @@ def scan(texts: pa.Array) -> list[tuple[list[Span], list[Span]]]:
             continue
         text = text.as_py()
         fixed = fixed_formats(text)
-        out.append((fixed, outside(high_entropy(text), fixed)))
+        # A span that letters or digits continue is only part of a longer string, which is judged whole.
+        complete = [s for s in fixed if not (text[max(0, s.start - 1) : s.start].isalnum() or text[s.end : s.end + 1].isalnum())]
+        out.append((fixed, high_entropy(blanked(text, complete))))
     return out
 
 

@@ -28,6 +28,15 @@ def outside(spans: list[Span], taken: list[Span]) -> list[Span]:
     return [s for s in spans if all(s.end <= t.start or s.start >= t.end for t in taken)]
 
 
+def blanked(text: str, spans: list[Span]) -> str:
+    """The text with spaces in place of the spans; all else keeps its place."""
+    out, at = [], 0
+    for s in sorted(spans):
+        out += [text[at : s.start], " " * (s.end - max(at, s.start))]
+        at = max(at, s.end)
+    return "".join(out) + text[at:]
+
+
 def replaced(text: str, spans: list[Span], mark: str) -> str:
     """The text with every stretch of touching or overlapping spans replaced by one mark."""
     out, at = [], 0
