@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus import LOWER, SCHEMA, documents, groups, words
 from ledgerscope.llm.components import components
 from ledgerscope.llm.embedding_duplicates import lattice_points, near_duplicate_vectors
@@ -132,6 +133,13 @@ def test_packed_pieces_hold_all_tokens(docs):
     assert pack(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(spark, docs):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = sorted((r["doc_id"], [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1]) for r in docs.where("length(text) < 2000").collect())
+    rows = corpus_pipeline.sequence_packing(spark, docs.where("length(text) < 2000"), "").collect()
+    assert sorted((r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in rows) == want
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     lengths = np.random.default_rng(1).integers(1, 400, 300)
