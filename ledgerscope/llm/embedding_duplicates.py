@@ -2,8 +2,9 @@
 
 Several tables each project the unit vectors at random into blocks of eight dimensions and
 decode every block to its nearest point of the E8 lattice. A vector is filed under its own cell
-and, block by block, under the neighbouring cell that it almost fell into. Vectors that share a
-cell are candidates, sketches of sign bits sort out most of them, and cosines confirm the rest.
+and, block by block, under the neighbouring cell that it almost fell into. Only vectors of equal
+length share cells. Those that do are candidates, sketches of sign bits sort out most of them,
+and cosines confirm the rest.
 
 Dense groups make no pairs. Two vectors within half the greatest angle of a third are linked
 with each other, so each vector joins the class of such a pivot, and the links inside a class
@@ -13,6 +14,7 @@ are counted from its size. Only vectors of different classes are compared.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +56,8 @@ def lattice_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cell_keys(units: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, scale: float = SCALE) -> np.ndarray:
-    """Keys of all cells that each unit vector is filed under, blocks + 1 for each table."""
+    """Keys of all cells that each unit vector is filed under, blocks + 1 for each table. Vectors
+    of another length have other keys."""
     draw = np.random.default_rng(7)
     keys = []
     for table in range(tables):
@@ -64,22 +67,25 @@ def cell_keys(units: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, sca
             cell = nearest.copy()
             if block < blocks:
                 cell[:, block] = neighbour[:, block]
-            key = np.full(len(units), table + 1, np.uint64)
+            key = np.full(len(units), (units.shape[1] << 8) + table + 1, np.uint64)
             for coordinate in cell.reshape(len(units), -1).T:
                 key = mix(key ^ coordinate.astype(np.uint64))
             keys.append(key)
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _filed(vectors: DataFrame, size: int) -> DataFrame:
+def _filed(vectors: DataFrame) -> DataFrame:
     """vec_id, unit, keys and sign bits of every vector that can be linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs = np.random.default_rng(11).standard_normal((size, SIGN_BITS))
         for batch in batches:
-            rows = [np.array(v, float) if v is not None and len(v) == size else None for v in batch["embedding"].to_pylist()]
-            good = [i for i, v in enumerate(rows) if v is not None and np.isfinite(v).all() and v.any()]
-            if good:
+            rows = [np.array(v or [], float) for v in batch["embedding"].to_pylist()]
+            by_length = defaultdict(list)
+            for i, v in enumerate(rows):
+                if np.isfinite(v).all() and v.any():
+                    by_length[len(v)].append(i)
+            for size, good in by_length.items():
+                signs = np.random.default_rng(11).standard_normal((size, SIGN_BITS))
                 units = np.stack([rows[i] / np.abs(rows[i]).max() for i in good])
                 units /= np.linalg.norm(units, axis=1)[:, None]
                 bits = np.packbits(units @ signs > 0, axis=1).view(np.int64)
@@ -105,13 +111,12 @@ def _apart(a: str, b: str) -> Column:
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of vectors (vec_id, embedding).
 
-    Null and zero vectors, those with null or non-finite components, those shorter than the
-    longest and rows without a vec_id are linked with nothing and kept. Rows that share a vec_id
+    Null and zero vectors, those with null or non-finite components and rows without a vec_id are
+    linked with nothing and kept, and vectors only with others of their length. Rows that share a vec_id
     are one vector, the greatest of them. Other columns are ignored.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
-    filed = _filed(vectors.where("vec_id IS NOT NULL"), max(size, 1)).groupBy("vec_id").agg(F.max(F.struct("unit", "keys", "low", "high")).alias("v"))
+    filed = _filed(vectors.where("vec_id IS NOT NULL")).groupBy("vec_id").agg(F.max(F.struct("unit", "keys", "low", "high")).alias("v"))
     filed = stored(filed.select("vec_id", "v.*"))
     units = filed.select("vec_id", "unit")
     signs = filed.select("vec_id", "low", "high")

@@ -177,6 +177,14 @@ def test_near_duplicate_vectors(spark):
     assert np.mean([found[i]["component_id"] == least[i] for i in units]) >= 0.95
 
 
+def test_vectors_are_compared_within_their_length(spark):
+    draw = np.random.default_rng(6)
+    one, other = draw.normal(size=16), draw.normal(size=24)
+    rows = [(i, (one * (i + 1)).tolist()) for i in range(3)] + [(10 + i, (other * (i + 1)).tolist()) for i in range(2)] + [(20, draw.normal(size=65).tolist()), (21, [*one.tolist(), 0.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20), 21: (0, 21)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 60
     rows = [(1, "http://b.example/x?q=1", html), (2, "https://B.example:80/X?q=1", html), (3, None, html), (4, "::", None), (5, "http://a.example/", "small"), (6, "http://a.example/", "small"), (None, "http://a.example/n", html)]
