@@ -4,12 +4,15 @@ Each source is one stream of words, its documents in shuffled order, cut into bl
 length. The mix is a sequence of slots, each for one block. Slot i goes to the source in whose
 stretch of the cumulative targets the van der Corput point of i falls, so every prefix of the
 mix is close to the target weights. The k-th slot of a source takes its k-th block, and starts
-over after the last. Everything is DataFrame operations.
+over after the last. Sources that are too small for blocks of that length are scheduled again
+with shorter blocks, in as many rounds as it takes. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ WEIGHTS = (3, 1, 2)
 #: A block is this part of the smallest source, or of everything where that is more.
 BLOCKS_OF_SMALLEST = 1000
 MOST_BLOCKS = 1 << 24
+#: Sources of fewer blocks wait for a round with shorter ones. Even where very many sources share a
+#: round, its greatest source has four times as many, so that every round settles some.
+ENOUGH_BLOCKS = 100
 #: Slots and documents are numbered in parts, so that no window holds a whole source.
 SLOT_PARTS = 10
 DOC_PARTS = 16
@@ -51,10 +57,37 @@ def source_targets(sized: DataFrame, share: float = 1.5, cap: float = 2.0, weigh
     )
 
 
+class Round(NamedTuple):
+    """Sources of least to below words, dealt 2**bits slots together with all smaller ones."""
+
+    least: float
+    below: float
+    bits: int
+    block: float
+
+
+def rounds(sources: DataFrame) -> list[Round]:
+    """The rounds that together settle every source, those of the longest blocks first."""
+    found, below = [], math.inf
+    while below:
+        size = F.when(F.col("source_size") > 0, F.col("source_size"))
+        smallest, greatest, total, words = sources.where(F.col("source_size") < below).agg(F.min(size), F.max(size), F.sum(size), F.sum("target")).first()
+        if not total:
+            break
+        finest = max(2, smallest / BLOCKS_OF_SMALLEST)
+        aim = max(finest, min(total / MOST_BLOCKS, greatest / (4 * ENOUGH_BLOCKS)))
+        bits = max(0, math.ceil(math.log2(words / aim)))
+        block = words / (1 << bits)
+        least = 0 if aim == finest or smallest >= ENOUGH_BLOCKS * block else ENOUGH_BLOCKS * block
+        found.append(Round(least, below, bits, block))
+        below = least
+    return found
+
+
 def schedule(sources: DataFrame, bits: int) -> DataFrame:
     """2**bits slots: slot, source_no and turn, the slot's place among those of its source."""
     slots = 1 << bits
-    part_bits = min(SLOT_PARTS, bits)
+    part_bits = min(max(SLOT_PARTS, sources.count().bit_length()), bits)
     per_part = slots >> part_bits
     upto = F.sum("target").over(Window.orderBy("source_no"))
     total = F.sum("target").over(Window.partitionBy())
@@ -102,26 +135,28 @@ def mix(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[in
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size")))
     sources = stored(source_targets(sized, share, cap, weights))
-    least, total, slots_words = sources.agg(F.min(F.when(F.col("source_size") > 0, F.col("source_size"))), F.sum("source_size"), F.sum("target")).first()
-    if not total:
+    planned = rounds(sources)
+    if not planned:
         return sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
-    bits = max(0, math.ceil(math.log2(slots_words / max(2, least / BLOCKS_OF_SMALLEST, total / MOST_BLOCKS))))
-    block = slots_words / (1 << bits)
-
-    starting = lambda k: F.ceil(k * F.lit(block))
-    blocks_in = F.floor((F.col("source_size") - 1) / F.lit(block)) + 1
-    times = (
-        schedule(sources, bits).join(sources, "source_no")
-        .groupBy("source_no", (F.col("turn") % blocks_in).alias("block")).agg(F.count("*").alias("times"))
-    )
+    block = F.lit(planned[-1].block)
+    for r in reversed(planned[:-1]):
+        block = F.when(F.col("source_size") >= r.least, F.lit(r.block)).otherwise(block)
+
+    starting = lambda k: F.ceil(k * block)
+    blocks_in = F.floor((F.col("source_size") - 1) / block) + 1
+    slots = reduce(DataFrame.union, [
+        schedule(sources.where(F.col("source_size") < r.below), r.bits).join(sources.where(F.col("source_size") >= r.least), "source_no")
+        for r in planned
+    ])
+    times = slots.groupBy("source_no", (F.col("turn") % blocks_in).alias("block")).agg(F.count("*").alias("times"))
     drawn = F.xxhash64("doc_id", F.lit("mix"))
     numbered = _numbered(
         sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .select("doc_id", "size", "source_no", "source_size", "target", drawn.alias("draw"), F.shiftrightunsigned(drawn, 64 - DOC_PARTS).alias("part")),
         ["source_no"], "part", ["draw", "doc_id", "size"], F.col("size"),
     )
-    first = F.floor(F.col("before") / F.lit(block))
-    last = F.floor((F.col("before") + F.greatest(F.col("size"), F.lit(1)) - 1) / F.lit(block))
+    first = F.floor(F.col("before") / block)
+    last = F.floor((F.col("before") + F.greatest(F.col("size"), F.lit(1)) - 1) / block)
     overlap = F.least(F.col("before") + F.col("size"), starting(F.col("block") + 1)) - F.greatest(F.col("before"), starting(F.col("block")))
     return (
         numbered.withColumn("block", F.explode(F.sequence(first, last)))

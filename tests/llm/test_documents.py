@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus import LOWER, SCHEMA, documents, groups, words
+from ledgerscope.llm import mixing
 from ledgerscope.llm.components import components
 from ledgerscope.llm.embedding_duplicates import lattice_points, near_duplicate_vectors
 from ledgerscope.llm.mixing import mix, mixed_documents
@@ -106,6 +108,25 @@ def test_mix(docs):
     assert copies == Counter({i: round(r["taken"] / r["size"] + 1e-9) for i, r in rows.items() if r["size"] and r["taken"] / r["size"] >= 0.5})
 
 
+def test_small_sources_reach_their_targets_beside_a_great_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 1 << 10)  # as if the corpus were 16,384 times as large
+    rows = [(i, "w " * 4000, "great") for i in range(100)] + [(1000 + i, "w " * 50, f"small {i % 40}") for i in range(400)]
+    taken = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy((F.col("doc_id") % 40 + F.when(F.col("doc_id") < 1000, 1000).otherwise(0)).alias("n"), "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    small = [r for r in taken if r["n"] < 1000]
+    assert len(small) == 40 and all(r["source_size"] == 500 for r in small)
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.03) for r in small)
+    great = [r for r in taken if r["n"] >= 1000]
+    assert sum(r["taken"] for r in great) == pytest.approx(great[0]["target"], rel=0.03)
+
+
+def test_rounds_settle_very_many_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 1 << 10)
+    sources = spark.range(3000).selectExpr("1000 + id * id AS source_size", "1.5D * (1000 + id * id) AS target")
+    planned = mixing.rounds(sources)
+    assert planned[-1].least == 0 and all(a.least == b.below for a, b in zip(planned, planned[1:]))
+    assert all(max(r.least, 1000) >= 100 * r.block for r in planned)
+
+
 def test_mix_of_nothing(docs):
     assert mix(docs.limit(0)).count() == 0
     assert [r["taken"] for r in mix(docs.where("text IS NULL")).collect()] == [0]
