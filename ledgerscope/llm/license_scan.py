@@ -4,7 +4,8 @@ All runs of two words of every text are joined to the places where the license t
 the same run. A hit votes for its diagonal, the distance between its places in text and
 template. A diagonal with votes for the whole template is a verbatim copy that begins there.
 Neighbouring diagonals are merged, since an inserted or missing word shifts the rest, and a
-merged span counts if it covers enough of the template without being much longer.
+merged span counts if its hits cover enough words of the template, and all that tell its license
+from others, without being much longer.
 """
 
 from __future__ import annotations
@@ -21,33 +22,38 @@ from ledgerscope.llm.words import ALNUM_LOWER, grams, word_hashes
 
 #: Phrases whose verbatim places are counted.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of license notices, at most 60 each, that may be quoted with small changes.
+#: Opening words of license notices, at most 60 each, that may be quoted with small changes. Words
+#: after an asterisk tell the license from others and must be there.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the *apache license version *2 0": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "this work is licensed under the gnu general public license": "gpl",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
-    "licensed under cc by sa": "cc-by-sa",
-    "licensed under cc by nc": "cc-by-nc",
+    "this source code form is subject to the terms of the *mozilla public license v 2 0": "mpl-2.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu *general public license": "gpl",
+    "this work is licensed under the gnu *general public license": "gpl",
+    "this work is licensed under a creative commons *attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution *sharealike 4 0 international license": "cc-by-sa",
+    "licensed under *cc *by *sa": "cc-by-sa",
+    "licensed under *cc *by *nc": "cc-by-nc",
     "the person who associated a work with this deed has dedicated the work to the public domain": "cc0",
 }
 RUN = 2
 SLACK = 3
+#: A notice may lack a fifth of its words, or two: a changed word beside the first or last one hides
+#: that one too, as it is in no run any more.
 COVERED = 0.8
+MAY_LACK = 2
 #: Follows the last word of every text, so that texts without any hit stay in the result.
 _END = np.int64(-1)
 
 
 def _template_runs(docs: DataFrame, phrases: Mapping[str, str], notices: Mapping[str, str]) -> DataFrame:
-    rows = [(int(_END), -1, 0, 0, "", False)]
+    rows = [(int(_END), -1, 0, 0, 0, "", False)]
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
         runs = grams(word_hashes(pa.array([text]), ALNUM_LOWER)[0], RUN).view(np.int64).tolist()
-        rows += [(run, number, place, len(runs), label, number < len(phrases)) for place, run in enumerate(runs)]
-    return docs.sparkSession.createDataFrame(rows, "run long, template int, place int, runs int, label string, verbatim boolean")
+        needed = sum(1 << place for place, word in enumerate(text.split()) if word.startswith("*"))
+        rows += [(run, number, place, len(runs), needed, label, number < len(phrases)) for place, run in enumerate(runs)]
+    return docs.sparkSession.createDataFrame(rows, "run long, template int, place int, runs int, needed long, label string, verbatim boolean")
 
 
 def _runs(docs: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
 
     Returns doc_id, n_words, n_base (verbatim places of phrases), first_word and last_word (the
     smallest and largest start of these, or null), base_labels, labels (with those of notices)
-    and score, the greatest covered share of a template found. A null or empty text has no
+    and score, the greatest share of words covered of a template found. A null or empty text has no
     words. Each row of docs gives one row; other columns are ignored.
     """
     text = ["doc_id", "row"]
@@ -79,7 +85,7 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         numbered.select(*text, F.posexplode("runs").alias("at", "run"))
         .join(F.broadcast(_template_runs(docs, phrases, notices)), "run")  # a few hundred rows, whatever the input
         .groupBy(*text, "template", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("at").alias("last"), F.first("runs").alias("runs"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("at").alias("last"), F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"))
     )
     order = Window.partitionBy(*text, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(True)).cast("int")
@@ -88,14 +94,17 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         .withColumn("exact", F.col("verbatim") & (F.bit_count("places") == F.col("runs")))
         .groupBy(*text, "template", "span")
         .agg(
-            F.bit_or("places").alias("places"), F.first("runs").alias("runs"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"),
+            F.bit_or("places").alias("places"), F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"),
             F.min("diagonal").alias("begin"), F.max("last").alias("last"), F.sum(F.col("exact").cast("long")).alias("n_exact"),
             F.min(F.when(F.col("exact"), F.col("diagonal"))).alias("first_exact"), F.max(F.when(F.col("exact"), F.col("diagonal"))).alias("last_exact"),
         )
     )
-    share = F.bit_count("places") / F.col("runs")
+    covered = F.col("places").bitwiseOR(F.shiftleft("places", RUN - 1))
+    n_covered, size = F.bit_count(covered), F.col("runs") + F.lit(RUN - 1)
+    share = n_covered / size
+    enough = (n_covered >= F.least(COVERED * size, size - MAY_LACK)) & (covered.bitwiseAND(F.col("needed")) == F.col("needed"))
     short = F.col("last") - F.col("begin") < 1.5 * F.col("runs") + SLACK
-    found = (F.col("n_exact") > 0) | (~F.col("verbatim") & (share >= COVERED) & short)
+    found = (F.col("n_exact") > 0) | (~F.col("verbatim") & enough & short)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     is_text = F.col("template") >= 0
     return (
