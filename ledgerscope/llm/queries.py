@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope.llm import embedding_duplicates, license_scan, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, secret_scan, web_archive
 from ledgerscope.plans.outputs import shared_folder
@@ -57,7 +58,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 13 or more words that an earlier one has."""
-    return repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+    kept = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "repeats")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

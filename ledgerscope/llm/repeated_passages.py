@@ -10,7 +10,6 @@ Whole copies of a document are found first, by one hash each, and take no part i
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -99,7 +98,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     """Cut from every row of docs (doc_id, text) the runs of length words that a document with a
     smaller doc_id has too.
 
-    Returns doc_id, n_words, n_removed, kept_sha256 (of the words left, joined by one space),
+    Returns doc_id, n_words, n_removed, kept (the words left, joined by one space),
     and repeats, the places of the maximal repeats as first and last word (exclusive). A null or
     empty text has no words. Rows without a doc_id stay whole, and rows that share one do not
     count as repeats of each other. Other columns are ignored.
@@ -111,7 +110,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     runs = _common(_extended(by_doc.join(seeds, "doc_id", "left"), length), later=True)
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        totals, removed, digests, places = [], [], [], []
+        totals, removed, kept, places = [], [], [], []
         for text, (hashes, copy, keys) in zip(batch["text"], _words(batch), strict=True):
             words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
             cut = np.zeros(len(words) + 1, np.int64)
@@ -125,10 +124,10 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
             totals.append(len(words))
             removed.append(int(inside.sum()))
-            digests.append(hashlib.sha256(b" ".join(compress(words, ~inside) if removed[-1] else words)).hexdigest())
+            kept.append(b" ".join(compress(words, ~inside) if removed[-1] else words).decode())
             places.append(",".join(f"{x}:{y}" for x, y in edges.tolist()))
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_sha256": digests, "repeats": places,
+            "doc_id": batch["doc_id"], "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": kept, "repeats": places,
         })
 
-    return map_slices(by_doc.join(runs, "doc_id", "left"), rows, "doc_id long, n_words long, n_removed long, kept_sha256 string, repeats string")
+    return map_slices(by_doc.join(runs, "doc_id", "left"), rows, "doc_id long, n_words long, n_removed long, kept string, repeats string")

@@ -38,7 +38,7 @@ def test_repeated_passages(docs):
     want = {}
     for i, own in texts.items():
         cut = {k + j for k in range(len(own) - 12) if first[tuple(own[k : k + 13])] < i for j in range(13)}
-        want[i] = (len(own), len(cut), hashlib.sha256(" ".join(w for k, w in enumerate(own) if k not in cut).encode()).hexdigest())
+        want[i] = (len(own), len(cut), " ".join(w for k, w in enumerate(own) if k not in cut))
     assert {r["doc_id"]: tuple(r)[1:4] for r in remove_repeats(docs).collect()} == want
     assert remove_repeats(docs.limit(0)).count() == 0
 
