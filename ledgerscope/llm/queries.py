@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import embedding_duplicates, license_scan, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, secret_scan, web_archive
+from ledgerscope.llm import embedding_duplicates, license_scan, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, secret_scan, sharding, web_archive
 from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.sources.files import qualified
 from ledgerscope.sources.tables import read_table
@@ -65,3 +65,13 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return embedding_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 24, its place there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+    )
+    dealt = sharding.assign(docs, [1.0] * 24, size="size")
+    return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", sharding.shard_of(F.col("doc_id"), [1.0] * 25).alias("grown_shard"))
