@@ -4,7 +4,7 @@ Each source is one stream of words, its documents in shuffled order, cut into bl
 length. The mix is a sequence of slots, each for one block. Slot i goes to the source in whose
 stretch of the cumulative targets the van der Corput point of i falls, so every prefix of the
 mix is close to the target weights. The k-th slot of a source takes its k-th block, and starts
-over after the last. Sources that are too small for blocks of that length are scheduled again
+over after the last. A slot's place in the mix is its part of the way through all slots. Sources that are too small for blocks of that length are scheduled again
 with shorter blocks, in as many rounds as it takes. Everything is DataFrame operations.
 """
 
@@ -30,6 +30,8 @@ ENOUGH_BLOCKS = 100
 #: Slots and documents are numbered in parts, so that no window holds a whole source.
 SLOT_PARTS = 10
 DOC_PARTS = 16
+#: Words in one partition of the mixed documents, about 20 MB.
+STRETCH_WORDS = 3_000_000
 
 
 def source_targets(sized: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -128,16 +130,19 @@ def _numbered(rows: DataFrame, keys: list[str], part: str, order: list[str], amo
 def mix(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """For every row of docs (doc_id, text, source) the words that the mix takes of it.
 
-    Returns doc_id, size, source_size, target and taken, repeats counted. A null text has no
-    words and gives none; null is a source of its own. Rows that repeat count each by itself,
-    and other columns are ignored. The same rows give the same mix however they are dealt out.
+    Returns doc_id, size, source_size, target, taken (repeats counted) and places: where in the
+    mix, from 0 to 1, the document comes first, and where again. No word is taken more than cap
+    times, rounded up. A null text has no words and gives none; null is a source of its own. Rows
+    that repeat count each by itself, and other columns are ignored. The same rows give the same
+    mix however they are dealt out.
     """
+    most = math.ceil(cap)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size")))
     sources = stored(source_targets(sized, share, cap, weights))
     planned = rounds(sources)
     if not planned:
-        return sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
+        return sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"), F.lit(None).cast("array<double>").alias("places"))
     block = F.lit(planned[-1].block)
     for r in reversed(planned[:-1]):
         block = F.when(F.col("source_size") >= r.least, F.lit(r.block)).otherwise(block)
@@ -146,9 +151,13 @@ def mix(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[in
     blocks_in = F.floor((F.col("source_size") - 1) / block) + 1
     slots = reduce(DataFrame.union, [
         schedule(sources.where(F.col("source_size") < r.below), r.bits).join(sources.where(F.col("source_size") >= r.least), "source_no")
+        .withColumn("place", F.col("slot") / F.lit(float(1 << r.bits)))
         for r in planned
     ])
-    times = slots.groupBy("source_no", (F.col("turn") % blocks_in).alias("block")).agg(F.count("*").alias("times"))
+    round_no = F.floor(F.col("turn") / blocks_in)
+    times = slots.where(round_no < most).groupBy("source_no", (F.col("turn") % blocks_in).alias("block")).agg(
+        F.count("*").alias("times"), *[F.min(F.when(round_no == i, F.col("place"))).alias(f"place_{i}") for i in range(most)],
+    )
     drawn = F.xxhash64("doc_id", F.lit("mix"))
     numbered = _numbered(
         sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
@@ -163,21 +172,31 @@ def mix(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[in
         .withColumn("words", F.greatest(overlap, F.lit(0)))
         .join(times, ["source_no", "block"], "left")
         .groupBy("source_no", "part", "place", "doc_id", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
+        .agg(
+            F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken"),
+            *[F.min(F.when(F.col("words") > 0, F.col(f"place_{i}"))).alias(f"place_{i}") for i in range(most)],
+        )
+        .select("doc_id", "size", "source_size", "target", "taken", F.array_compact(F.array(*[f"place_{i}" for i in range(most)])).alias("places"))
     )
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, cap: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The rows of docs as often as the mix takes them, with all their columns unchanged.
+    """The rows of docs as often as the mix takes them, in its order, with all their columns unchanged.
 
     A row appears taken / size times, rounded. Texts without words are never taken. Rows that
-    share a doc_id appear equally often.
+    share a doc_id appear equally often. Each partition is one stretch of the mix, so that the first
+    partitions, or files written of them, hold the sources near their target weights.
     """
+    mixed = stored(mix(docs, share, cap, weights).where("taken > 0"))
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     taken = (
-        mix(docs, share, cap, weights).where("taken > 0")
-        .groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
+        mixed.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max(F.struct(copies.alias("copies"), "places")).alias("_taken"))
+        .select("_taken_id", F.slice("_taken.places", F.lit(1), F.col("_taken.copies")).alias("_places"))
+        .where(F.size("_places") > 0)
+    )
+    stretches = math.ceil((mixed.agg(F.sum("taken")).first()[0] or 1) / STRETCH_WORDS)
+    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_place", F.explode("_places"))
+    return (
+        rows.repartitionById(stretches, F.floor(F.col("_place") * stretches).cast("int"))
+        .sortWithinPartitions("_place").select(*docs.columns)
     )
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -30,8 +30,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ledgerscope.llm.batches import map_slices
 from ledgerscope.session import ship_code
 
-CACHED_WORDS = 600_000
-PIECES_PER_GROUP = 20_000
+#: A worker keeps up to twice as many words with their ids, some 50 MB.
+CACHED_WORDS = 100_000
+#: Text whose pieces are packed together in one task. Their ids take about as much memory.
+GROUP_BYTES = 32 << 20
 
 
 class Limits(NamedTuple):
@@ -168,7 +170,8 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int
     packed each by itself, and other columns are ignored. Sequence numbers are any numbers.
     """
     tokenizer = os.fspath(tokenizer)
-    groups = max(1, math.ceil(docs.count() / PIECES_PER_GROUP))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
     pieces = tokenize(docs, tokenizer, end_id, limits.tokens, with_ids)
     ship_code(docs.sparkSession)
 

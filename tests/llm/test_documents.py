@@ -119,6 +119,32 @@ def test_small_sources_reach_their_targets_beside_a_great_one(spark, monkeypatch
     assert sum(r["taken"] for r in great) == pytest.approx(great[0]["target"], rel=0.03)
 
 
+def test_no_document_exceeds_the_cap_beside_a_great_source(spark):
+    rows = [(i, "w " * 900, "great") for i in range(400)]
+    rows += [(1000 + 10 * s + i, "w " * (1 + (7 * s + 3 * i) % 37), f"small {s}") for s in range(300) for i in range(1 + s % 3)]
+    taken = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(taken) == len(rows)
+    assert all(r["taken"] <= 2 * r["size"] for r in taken)
+    assert all(len(r["places"]) == (2 if r["taken"] > r["size"] else 1) for r in taken if r["taken"])
+
+
+def test_every_prefix_of_the_mix_is_near_the_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_WORDS", 20_000)
+    rows = [(i, "w " * (20 + i % 50), "abc"[min(i % 10, 2)]) for i in range(4000)]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    at = mixed.select("source", F.size(F.split("text", " ")).alias("n"), F.spark_partition_id().alias("part")).collect()
+    assert max(r["part"] for r in at) > 8
+    whole = Counter()
+    for r in at:
+        whole[r["source"]] += r["n"]
+    so_far = Counter()
+    for part in range(max(r["part"] for r in at)):
+        for r in at:
+            so_far[r["source"]] += r["n"] * (r["part"] == part)
+        for source, words in whole.items():
+            assert so_far[source] / so_far.total() == pytest.approx(words / whole.total(), abs=0.03)
+
+
 def test_rounds_settle_very_many_sources(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MOST_BLOCKS", 1 << 10)
     sources = spark.range(3000).selectExpr("1000 + id * id AS source_size", "1.5D * (1000 + id * id) AS target")
