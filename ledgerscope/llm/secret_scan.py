@@ -40,12 +40,13 @@ CLASSES = (
 )
 #: A number, or a word or several in camel case, perhaps with a short number.
 _WORD = r"(?:[0-9]+|[A-Z]{2,}[0-9]{0,4}|[A-Za-z][a-z]*(?:[A-Z][a-z]+)*[0-9]{0,4})"
-#: Harmless strings: one letter case without digits, digits and dashes, UUIDs, paths of plain
-#: words, placeholders.
+#: Harmless strings: one letter case without digits, digits and dashes, UUIDs, paths of plain words.
 ALLOWED = re.compile(
     r"[a-z/_=+-]+|[A-Z/_=+-]+|[0-9+/_=-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-    rf"|[/_=+-]*(?:{_WORD}[/_=+-]+)*{_WORD}[/_=+-]*|.*(?i:example|sample|placeholder|xxxx).*"
+    rf"|[/_=+-]*(?:{_WORD}[/_=+-]+)*{_WORD}[/_=+-]*"
 )
+_PART = re.compile(r"[^/_=+-]+")
+_PLACEHOLDER = re.compile(r"example|sample|placeholder|xxxx", re.IGNORECASE)
 _CLOGC = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
@@ -71,6 +72,15 @@ def random_stretches(text: str, limit: float, window: int = WINDOW) -> list[tupl
     return found
 
 
+def allowed(candidate: str) -> bool:
+    """Whether a string is harmless, or a made-up key that says so among its own characters.
+
+    A plain word beside a key, as in sample_key=..., doesn't speak for the key.
+    """
+    own = (part for part in _PART.findall(candidate) if _PLACEHOLDER.search(part))
+    return bool(ALLOWED.fullmatch(candidate)) or any(not re.fullmatch(_WORD, part) for part in own)
+
+
 def fixed_formats(text: str) -> list[Span]:
     found = [Span(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [Span(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
@@ -82,7 +92,7 @@ def high_entropy(text: str) -> list[Span]:
     return [
         Span(m.start(), 3, m.end())
         for m in _CANDIDATE.finditer(text)
-        if not ALLOWED.fullmatch(m[0]) and any(random_stretches(run, limit) for pattern, limit in CLASSES for run in pattern.findall(m[0]))
+        if not allowed(m[0]) and any(random_stretches(run, limit) for pattern, limit in CLASSES for run in pattern.findall(m[0]))
     ]
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -25,7 +27,9 @@ def digest(spans: list[Span], kinds: tuple[str, ...]) -> str:
 
 def outside(spans: list[Span], taken: list[Span]) -> list[Span]:
     """The spans that overlap none of those taken."""
-    return [s for s in spans if all(s.end <= t.start or s.start >= t.end for t in taken)]
+    taken = sorted(taken)
+    starts, ends = [t.start for t in taken], [0, *accumulate((t.end for t in taken), max)]
+    return [s for s in spans if ends[bisect_left(starts, s.end)] <= s.start]
 
 
 def blanked(text: str, spans: list[Span]) -> str:
