@@ -30,8 +30,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ledgerscope.llm.batches import map_slices
 from ledgerscope.session import ship_code
 
-#: A worker keeps up to twice as many words with their ids, some 50 MB.
-CACHED_WORDS = 100_000
+#: A worker keeps up to twice as many words and parts of words with their ids, some 110 MB.
+CACHED_WORDS = 300_000
 #: Text whose pieces are packed together in one task. Their ids take about as much memory.
 GROUP_BYTES = 32 << 20
 
