@@ -53,7 +53,7 @@ def similarity_score(lcs: Column, len_a: Column, len_b: Column) -> Column:
 def may_exceed(len_a: Column, len_b: Column, key_a: Column, key_b: Column, threshold: int) -> Column:
     """Cheap necessary conditions for a score above ``threshold``; never rejects a true pair.
 
-    A rounded score above t needs 200 * LCS / (la + lb) > t + 0.5. Since LCS <= min(la, lb),
+    A rounded score above t needs 200 * LCS / (la + lb) >= t + 0.5. Since LCS <= min(la, lb),
     the shorter key must be long enough. The insert/delete distance la + lb - 2 * LCS bounds
     the Levenshtein distance from above, so a Levenshtein distance over
     floor((la + lb) * (100 - t) / 100) rules the pair out; Spark's banded levenshtein
@@ -61,5 +61,23 @@ def may_exceed(len_a: Column, len_b: Column, key_a: Column, key_b: Column, thres
     """
     total = len_a + len_b
     bound = F.floor(total * F.lit(100 - threshold) / F.lit(100)).cast("int")
-    length_ok = F.lit(200.0) * F.least(len_a, len_b) > F.lit(threshold + 0.5) * total
+    length_ok = F.lit(200.0) * F.least(len_a, len_b) >= F.lit(threshold + 0.5) * total
     return length_ok & (F.call_function("levenshtein", key_a, key_b, bound) >= 0)
+
+
+def stem_bounds(a: Column, b: Column, digits_a: Column, digits_b: Column, threshold: int) -> tuple[Column, Column]:
+    """Whether keys of two stems may, and whether they must, score above ``threshold``.
+
+    A stem is a key without its digits 0 to 9. A common subsequence of two keys is one of their
+    stems plus one of their digits, and one of their stems alone is one of the keys. So the LCS of
+    the keys lies between that of the stems and that plus the smaller number of digits, whatever
+    the digits are. ``may`` is a cheap bound by length and Levenshtein distance; ``must`` takes the
+    column ``_lcs``, the LCS of the stems.
+    """
+    stems, shared = F.length(a) + F.length(b), F.least(digits_a, digits_b)
+    total = stems + digits_a + digits_b
+    apart = F.floor(stems + 2 * shared - F.lit((threshold + 0.5) / 100) * total).cast("int")
+    long_enough = F.lit(200.0) * (F.least(F.length(a), F.length(b)) + shared) >= F.lit(threshold + 0.5) * total
+    may = long_enough & (apart >= 0) & (F.call_function("levenshtein", a, b, F.greatest(apart, F.lit(0))) >= 0)
+    must = F.bround(F.lit(200.0) * F.col("_lcs") / total, 0) > threshold
+    return may, must

@@ -58,8 +58,8 @@ def group_findings(groups: DataFrame, kind: tuple[str, str, str]) -> DataFrame:
 
 
 def _duplicate_groups(df: DataFrame) -> DataFrame:
-    """Groups of two or more rows, with the size and the values of the lowest row_id."""
-    return group_sizes(df).filter(F.col("group_size") > 1)
+    """Groups of two or more rows, with their size."""
+    return df.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
 
 
 def duplicate_rows(ledger: DataFrame, bank: DataFrame) -> DataFrame:
@@ -78,9 +78,16 @@ def duplicate_rows(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     return rows_of(ledger, "ledger").unionByName(rows_of(bank, "bank"))
 
 
+def _first_rows(df: DataFrame) -> DataFrame:
+    """The row of lowest row_id of every duplicate group.
+
+    Counts and lowest row_ids are aggregated by hash. Only the groups found are joined back for
+    the row's own values, where keeping those in the aggregate would sort the whole table.
+    """
+    groups = df.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("_rows"), F.min(ROW_ID).alias(ROW_ID))
+    return df.join(groups.filter(F.col("_rows") > 1).select(ROW_ID), ROW_ID, "left_semi")
+
+
 def duplicate_findings(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """One finding per duplicate group, carrying the values of the group's lowest row_id."""
-
-    return group_findings(group_sizes(ledger), DUPLICATE_IN_LEDGER).unionByName(
-        group_findings(group_sizes(bank), DUPLICATE_IN_BANK)
-    )
+    return as_findings(_first_rows(ledger), DUPLICATE_IN_LEDGER).unionByName(as_findings(_first_rows(bank), DUPLICATE_IN_BANK))

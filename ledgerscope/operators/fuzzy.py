@@ -4,17 +4,20 @@ Rows without a transaction ID cannot be reconciled by ID. A ledger row and a ban
 ID-less, are a candidate pair when ledger Date minus bank Date lies in [-days, days + 1) and
 their word-order-insensitive description score is above the threshold. Amounts play no part.
 
-Work per pair is ordered cheapest first: the window join on day keys, then equal keys (score
-100 without any string work), then length and banded-Levenshtein bounds that never reject a
-true pair, and only then the exact LCS in an Arrow-batched pandas UDF.
+Descriptions are compared through an index on their stems, the keys without their digits. The
+stems of two descriptions bound their score from both sides whatever the digits are. So all
+invoices to one name, say, are compared with those of another name once, and their own texts are
+scored only if the stems leave the answer open or the score itself is asked for. Text comparisons
+are ordered cheapest first: length, then banded Levenshtein distance, which never rejects a true
+pair, and only then the exact LCS in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.similarity import lcs_length, may_exceed, similarity_score, token_sort_key
+from ledgerscope.functions.similarity import lcs_length, may_exceed, similarity_score, stem_bounds, token_sort_key
 from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT, band_pairs
 from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.session import ship_code
@@ -99,9 +102,7 @@ def fuzzy_candidates(
     """
     ship_code(ledger.sparkSession)
     if by_key:
-        return _key_level_candidates(
-            _keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), threshold, days, rows_per_split
-        )
+        return _key_level_candidates(ledger, bank, threshold, days, rows_per_split)
     pairs = _window_pairs(_keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), days, rows_per_split)
     same = F.col("key_ledger") == F.col("key_bank")
     exact = pairs.filter(same).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
@@ -178,25 +179,52 @@ def bank_match_status(ledger: DataFrame, bank: DataFrame, candidates: DataFrame)
     return _status(bank, ledger, candidates.select(F.col("row_id_bank").alias(ROW_ID)), "bank_only")
 
 
-def _key_days(pool: DataFrame, side: str) -> DataFrame:
-    """Distinct (key, day) of a pool, the day as the timestamp of its midnight."""
+def _stem(key: Column) -> Column:
+    """A key without its digits, after their number and a colon."""
+    letters = F.regexp_replace(key, "[0-9]", "")
+    return F.concat((F.length(key) - F.length(letters)).cast("string"), F.lit(":"), letters)
+
+
+def _days_of(pool: DataFrame, side: str, *names: str) -> DataFrame:
+    """Distinct values of a pool's columns with their days, each as the timestamp of its midnight."""
     day = F.to_date(F.col(f"Date_{side}")).cast("timestamp_ntz")
-    return pool.select(f"key_{side}", day.alias(f"day_{side}")).distinct()
+    return pool.select(*[F.col(n).alias(f"{n}_{side}") for n in names], day.alias(f"day_{side}")).distinct()
 
 
-def _similar_keys(lp: DataFrame, bp: DataFrame, threshold: int, days: int, rows_per_split: int) -> DataFrame:
-    """key_ledger, _similar_key and score of unequal keys scoring above threshold.
+def _near_days(l_days: DataFrame, b_days: DataFrame, name: str, days: int, rows_per_split: int, equal: tuple[str, str] | None = None) -> DataFrame:
+    """Pairs of rows whose days the window can join.
 
-    Only keys that occur on days the window can join are compared, each pair of them once.
+    Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
+    [-days, days + 1], which a join from ``days`` before to ``days + 2`` after admits.
     """
-    l_days, b_days = _key_days(lp, "ledger"), _key_days(bp, "bank")
-    # Whole days: rows dated d_l and d_b can be in the window only if d_l - d_b lies in
-    # [-days, days + 1], which the day join below admits (before days, after days + 2).
+    return band_pairs(
+        l_days, b_days, left_key=f"{name}_ledger", right_key=f"{name}_bank", left_time="day_ledger", right_time="day_bank",
+        before_days=days, after_days=days + 2, rows_per_split=rows_per_split, equal=equal,
+    )
+
+
+def similar_stems(lp: DataFrame, bp: DataFrame, threshold: int, days: int, rows_per_split: int) -> DataFrame:
+    """stem_ledger and stem_bank of the pools whose keys may score above threshold, and whether
+    they all ``must``. Only stems that occur on days the window can join are compared, each pair once."""
+    text = [F.regexp_replace(c, "^[0-9]+:", "") for c in ("stem_ledger", "stem_bank")]
+    digits = [F.substring_index(c, ":", 1).cast("int") for c in ("stem_ledger", "stem_bank")]
+    may, must = stem_bounds(*text, *digits, threshold)
+    shared = F.least(*digits)
     return (
-        band_pairs(
-            l_days, b_days, left_key="key_ledger", right_key="key_bank", left_time="day_ledger",
-            right_time="day_bank", before_days=days, after_days=days + 2, rows_per_split=rows_per_split,
-        )
+        _near_days(_days_of(lp, "ledger", "stem"), _days_of(bp, "bank", "stem"), "stem", days, rows_per_split)
+        .select("stem_ledger", "stem_bank").distinct()
+        .filter(may)
+        .withColumn("_lcs", lcs_length(*text))
+        .filter(F.lit(200.0) * (F.col("_lcs") + shared) >= F.lit(threshold + 0.5) * (F.length(text[0]) + F.length(text[1]) + digits[0] + digits[1]))
+        .select("stem_ledger", "stem_bank", must.alias("must"))
+    )
+
+
+def _similar_keys(lp: DataFrame, bp: DataFrame, stems: DataFrame, threshold: int, days: int, rows_per_split: int) -> DataFrame:
+    """key_ledger, _similar_key and score of unequal keys of the given stem pairs above threshold."""
+    l_days = _days_of(lp, "ledger", "key", "stem").join(stems.select("stem_ledger", F.col("stem_bank").alias("_other_stem")), "stem_ledger")
+    return (
+        _near_days(l_days, _days_of(bp, "bank", "key", "stem"), "key", days, rows_per_split, equal=("_other_stem", "stem_bank"))
         .select("key_ledger", "key_bank")
         .distinct()
         .filter(F.col("key_ledger") != F.col("key_bank"))
@@ -210,6 +238,17 @@ def _similar_keys(lp: DataFrame, bp: DataFrame, threshold: int, days: int, rows_
     )
 
 
+def _stored_pools(ledger: DataFrame, bank: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Row, Date, key and stem of both sides' ID-less rows, written once to the checkpoint folder."""
+    ship_code(ledger.sparkSession)
+    shared_folder(ledger.sparkSession)
+    pools = []
+    for df, side in ((ledger, "ledger"), (bank, "bank")):
+        pool = _keyed_pool(df, side).drop(f"len_{side}").withColumnRenamed(f"key_{side}", "key")
+        pools.append(pool.withColumn("stem", _stem(F.col("key"))).checkpoint())
+    return pools[0], pools[1]
+
+
 def rows_with_candidates(
     ledger: DataFrame,
     bank: DataFrame,
@@ -220,26 +259,28 @@ def rows_with_candidates(
     """Every ID-less row that has a candidate, without forming the pairs.
 
     One row per ledger row (row_id_bank null) and per bank row (row_id_ledger null). Each row
-    looks up equal and similar keys of the other side in a table of the first and last time of
-    every key on every day. Days between the ends of the row's window lie wholly inside it; on
-    its first day the key's last time decides, on its last day the key's first time. So a
-    description that many rows of a day share costs no more than those rows. The ID-less rows
-    with their keys are written once to the checkpoint folder.
+    looks up equal and similar names of the other side in a table of the first and last time of
+    every name on every day. Names are keys, and stems where those settle that all their keys are
+    similar. Days between the ends of the row's window lie wholly inside it; on
+    its first day the name's last time decides, on its last day the name's first time. So a
+    description that many rows of a day share costs no more than those rows.
     """
-    ship_code(ledger.sparkSession)
-    shared_folder(ledger.sparkSession)
-    lp, bp = _keyed_pool(ledger, "ledger").checkpoint(), _keyed_pool(bank, "bank").checkpoint()
-    rows = lp.select(F.lit(True).alias("in_ledger"), F.col("row_id_ledger").alias("id"), F.col("Date_ledger").alias("time"), F.col("key_ledger").alias("key"))
-    rows = rows.union(bp.select(F.lit(False), "row_id_bank", "Date_bank", "key_bank"))
-    spans = rows.groupBy((~F.col("in_ledger")).alias("in_ledger"), F.col("key").alias("other_key"), F.to_date("time").alias("day")).agg(
+    lp, bp = _stored_pools(ledger, bank)
+    stems = similar_stems(lp, bp, threshold, days, rows_per_split).checkpoint()
+    rows = lp.select(F.lit(True).alias("in_ledger"), F.col("row_id_ledger").alias("id"), F.col("Date_ledger").alias("time"), "key", "stem")
+    rows = rows.union(bp.select(F.lit(False), "row_id_bank", "Date_bank", "key", "stem"))
+    names = F.explode(F.array("key", "stem"))  # no key holds a colon, every stem does
+    spans = rows.select("in_ledger", "time", names.alias("other")).groupBy((~F.col("in_ledger")).alias("in_ledger"), "other", F.to_date("time").alias("day")).agg(
         F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
-    both_ways = F.inline(F.array(
-        F.struct(F.lit(True).alias("in_ledger"), F.col("key_ledger").alias("key"), F.col("_similar_key").alias("other_key")),
-        F.struct(F.lit(False).alias("in_ledger"), F.col("_similar_key").alias("key"), F.col("key_ledger").alias("other_key")),
-    ))
-    links = _similar_keys(lp, bp, threshold, days, rows_per_split).select(both_ways)
-    probes = rows.withColumn("other_key", F.col("key")).unionByName(rows.join(links, ["in_ledger", "key"]))
+    one_by_one = _similar_keys(lp, bp, stems.filter(~F.col("must")), threshold, days, rows_per_split)
+    links = stems.filter("must").select("stem_ledger", "stem_bank").union(one_by_one.select("key_ledger", "_similar_key")).toDF("l", "b")
+    links = links.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("in_ledger"), F.col("l").alias("name"), F.col("b").alias("other")),
+        F.struct(F.lit(False).alias("in_ledger"), F.col("b").alias("name"), F.col("l").alias("other")),
+    )))
+    named = rows.select("in_ledger", "id", "time", names.alias("name"))
+    probes = rows.select("in_ledger", "id", "time", F.col("key").alias("other")).union(named.join(links, ["in_ledger", "name"]).select("in_ledger", "id", "time", "other"))
 
     in_ledger, time = F.col("in_ledger"), F.col("time")
     back, ahead = F.when(in_ledger, days + 1).otherwise(days), F.when(in_ledger, days).otherwise(days + 1)
@@ -248,41 +289,72 @@ def rows_with_candidates(
         (F.col("last_time") >= start) & (F.col("first_time") < end)
     )
     day = F.explode(F.sequence(F.date_sub(F.to_date(time), back), F.date_add(F.to_date(time), ahead))).alias("day")
-    found = probes.select("in_ledger", "id", "time", "other_key", day).join(spans, ["in_ledger", "other_key", "day"]).where(inside)
+    found = probes.select("in_ledger", "id", "time", "other", day).join(spans, ["in_ledger", "other", "day"]).where(inside)
     return found.select("in_ledger", "id").distinct().select(
         F.when(in_ledger, F.col("id")).alias("row_id_ledger"), F.when(~in_ledger, F.col("id")).alias("row_id_bank")
     )
 
 
-def _key_level_candidates(
-    lp: DataFrame,
-    bp: DataFrame,
-    threshold: int,
-    days: int,
-    rows_per_split: int,
-) -> DataFrame:
+def _key_level_candidates(ledger: DataFrame, bank: DataFrame, threshold: int, days: int, rows_per_split: int) -> DataFrame:
     """Candidates from equal keys plus similar distinct keys, rows paired only for output.
 
-    Equal keys (score 100) come from a window join that also requires the keys to be equal.
-    Unequal keys are compared as distinct keys per day: every pair of keys occurring on days
-    the window can join is scored once, and rows are paired only for key pairs scoring above
-    ``threshold``. A description repeated on many rows costs
-    one row per day in the key comparison, and every row pair formed is part of the result.
+    Equal keys (score 100) come from a window join that also requires the keys to be equal. Every
+    pair of unequal keys whose stems allow it is scored once, and rows are paired only for
+    key pairs scoring above ``threshold``.
+    """
+    lp, bp = _stored_pools(ledger, bank)
+    window = dict(
+        left_key="row_id_ledger", right_key="row_id_bank", left_time="Date_ledger", right_time="Date_bank",
+        before_days=days, after_days=days + 1, rows_per_split=rows_per_split,
+    )
+    b_rows = bp.select("row_id_bank", "Date_bank", F.col("key").alias("key_bank"))
+    l_rows = lp.select("row_id_ledger", "Date_ledger", F.col("key").alias("key_ledger"))
+    equal_keys = band_pairs(l_rows, b_rows, equal=("key_ledger", "key_bank"), **window).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
+
+    key_pairs = _similar_keys(lp, bp, similar_stems(lp, bp, threshold, days, rows_per_split), threshold, days, rows_per_split)
+    similar = band_pairs(l_rows.join(key_pairs, "key_ledger").drop("key_ledger"), b_rows, equal=("_similar_key", "key_bank"), **window)
+    return equal_keys.unionByName(similar.select("row_id_ledger", "row_id_bank", "score"))
+
+
+def best_matches(
+    ledger: DataFrame,
+    bank: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    days: int = DEFAULT_DAYS,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+) -> DataFrame:
+    """Best candidate per ledger row, highest score then lowest bank row_id, without forming pairs.
+
+    Each distinct key and time of the ledger looks up the lowest row_id that every similar key has
+    in its window. Whole days inside the window come from a table of the lowest row_id per key and
+    day. On the window's first day that is the lowest of all later rows, and on its last day of all
+    earlier ones, from running minima over the day's distinct times.
     """
-    window = dict(before_days=days, after_days=days + 1, rows_per_split=rows_per_split)
-    equal_keys = band_pairs(
-        lp, bp, left_key="row_id_ledger", right_key="row_id_bank", left_time="Date_ledger",
-        right_time="Date_bank", equal=("key_ledger", "key_bank"), **window,
-    ).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
-
-    key_pairs = _similar_keys(lp, bp, threshold, days, rows_per_split)
-    ledger_side = lp.select("row_id_ledger", "Date_ledger", "key_ledger").join(key_pairs, "key_ledger").drop("key_ledger")
-    similar = band_pairs(
-        ledger_side, bp.select("row_id_bank", "Date_bank", "key_bank"), left_key="row_id_ledger",
-        right_key="row_id_bank", left_time="Date_ledger", right_time="Date_bank",
-        equal=("_similar_key", "key_bank"), **window,
-    ).select("row_id_ledger", "row_id_bank", "score")
-    return equal_keys.unionByName(similar)
+    lp, bp = _stored_pools(ledger, bank)
+    moments = lp.select("key", F.col("Date_ledger").alias("time")).distinct()
+    key_pairs = _similar_keys(lp, bp, similar_stems(lp, bp, threshold, days, rows_per_split), threshold, days, rows_per_split)
+    similar = moments.join(key_pairs.select(F.col("key_ledger").alias("key"), F.col("_similar_key").alias("other"), "score"), "key")
+    probes = moments.select("key", "time", F.col("key").alias("other"), F.lit(100).alias("score")).union(similar.select("key", "time", "other", "score")).checkpoint()
+    banked = bp.groupBy(F.col("key").alias("other"), F.col("Date_bank").alias("at")).agg(F.min("row_id_bank").alias("row"))
+    start, end = F.col("time") - F.make_dt_interval(F.lit(days + 1)), F.col("time") + F.make_dt_interval(F.lit(days))
+
+    def on_last_day(bound: Column, first_day: bool) -> DataFrame:
+        """Lowest row_id after the bound (exclusive) or up to it (inclusive) on the bound's day."""
+        asks = probes.select("other", bound.alias("at"), F.lit(None).cast("long").alias("row"), F.struct("key", "time", "score").alias("ask"))
+        both = banked.withColumn("ask", F.lit(None).cast(asks.schema["ask"].dataType)).select("other", "at", "row", "ask").union(asks)
+        order = [F.col("at").desc(), F.col("row").asc_nulls_first()] if first_day else [F.col("at"), F.col("row").asc_nulls_last()]
+        so_far = Window.partitionBy("other", F.to_date("at")).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return both.withColumn("row", F.min("row").over(so_far)).filter("ask IS NOT NULL AND row IS NOT NULL").select("ask.*", "row")
+
+    found = on_last_day(start, True).union(on_last_day(end, False))
+    if days > 0:
+        whole = F.explode(F.sequence(F.date_add(F.to_date(start), 1), F.date_sub(F.to_date(end), 1))).alias("day")
+        by_day = banked.groupBy("other", F.to_date("at").alias("day")).agg(F.min("row").alias("row"))
+        found = found.union(probes.select("key", "time", "score", "other", whole).join(by_day, ["other", "day"]).select("key", "time", "score", "row"))
+    best = found.groupBy("key", "time").agg(F.min(F.struct((-F.col("score")).alias("less"), "row")).alias("best"))
+    return lp.join(best, (F.col("Date_ledger") == F.col("time")) & (lp["key"] == best["key"])).select(
+        "row_id_ledger", F.col("best.row").alias("row_id_bank"), (-F.col("best.less")).cast("int").alias("score")
+    )
 
 
 def approx_fuzzy_candidates(

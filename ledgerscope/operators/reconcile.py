@@ -38,8 +38,12 @@ def _absent_side(suffix: str) -> list:
 
 
 def _ids(df: DataFrame) -> DataFrame:
-    """Distinct non-null IDs of one side; partial aggregation sends one row per ID and task."""
-    return _with_id(df).select(TRANSACTION_ID).distinct()
+    """Non-null IDs of one side, repeats kept.
+
+    Anti joins need no distinct IDs. Without that aggregation both sides are plain shuffles, which
+    adaptive execution can split where one ID holds many rows.
+    """
+    return _with_id(df).select(TRANSACTION_ID)
 
 
 def match_by_id(ledger: DataFrame, bank: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def match_by_id(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 
     An ID on m ledger and n bank rows gives m * n 'both' rows; one-sided rows carry nulls for
     the other side. Only rows with a non-null ID take part. The full outer join is planned as
-    an inner join plus two anti joins against distinct IDs: adaptive execution can split a
+    an inner join plus two anti joins against the other side's IDs: adaptive execution can split a
     skewed key in inner and anti joins but not in a full outer join, so an ID holding a large
     share of the rows is spread over several tasks.
     """

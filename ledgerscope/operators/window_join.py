@@ -5,10 +5,11 @@ key, so Spark can only plan it as a nested loop. Here each left row is given the
 its window can touch, the join runs on (day, salt) equality, and the exact interval test is
 applied to the candidate pairs. Each pair is produced once, because a right row has one day.
 
-Hot days are split on both sides. For each day the left and right rows are cut into
-``ceil(rows / rows_per_split)`` slices by a hash of the row key; a left row is copied to every
-right slice of its day and a right row to every left slice, so every (left slice, right slice)
-combination meets in exactly one task. Ordinary days keep one slice and are not copied. The
+Hot days are split on both sides, so that no two slices form more than about the square of
+``rows_per_split`` pairs, 9 million by default. The rows of a day are cut into slices by a
+hash of the row key; a left row is copied to every right slice of its day and a right row to every
+left slice, so every (left slice, right slice) combination meets in exactly one task. A side with
+few rows stays whole and only the other is cut. Ordinary days are not copied. The
 per-day slice counts come from a small aggregate of the two pools; adaptive execution
 broadcasts it when its measured size allows and shuffles it otherwise.
 """
@@ -18,13 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_SPLIT = 20_000
+DEFAULT_ROWS_PER_SPLIT = 3_000
 
 
 def _day(ts_col: str) -> F.Column:
     return F.unix_date(F.to_date(F.col(ts_col)))
 
 
+def _slice_rows(rows_per_split: int, others: str) -> F.Column:
+    """Rows in a slice that meets one of the other side: more where that side has only few rows."""
+    return F.floor(F.lit(rows_per_split * rows_per_split) / F.least(F.col(others), F.lit(rows_per_split)))
+
+
 def band_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -63,11 +69,14 @@ def band_pairs(
 
     l_stats = l_rows.groupBy(*eq, "_probe_day").agg(F.count(F.lit(1)).alias("_l_rows"))
     r_stats = r_rows.groupBy(*eq, "_probe_day").agg(F.count(F.lit(1)).alias("_r_rows"))
-    slices = l_stats.join(r_stats, [*eq, "_probe_day"], "inner").select(
-        *eq,
-        "_probe_day",
-        F.ceil(F.col("_l_rows") / F.lit(rows_per_split)).cast("int").alias("_l_slices"),
-        F.ceil(F.col("_r_rows") / F.lit(rows_per_split)).cast("int").alias("_r_slices"),
+    slices = (
+        l_stats.join(r_stats, [*eq, "_probe_day"], "inner")
+        .select(
+            *eq,
+            "_probe_day",
+            F.ceil(F.col("_l_rows") / _slice_rows(rows_per_split, "_r_rows")).cast("int").alias("_l_slices"),
+            F.ceil(F.col("_r_rows") / _slice_rows(rows_per_split, "_l_rows")).cast("int").alias("_r_slices"),
+        )
     )
 
     l_salted = (

@@ -107,7 +107,7 @@ def approx_fuzzy_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fuzzy.fuzzy_best_match(fuzzy.fuzzy_candidates(*_inputs(spark, tables_dir)))
+    return fuzzy.best_matches(*_inputs(spark, tables_dir))
 
 
 def ledger_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import benford, forest, reconcile, report, validate
+from ledgerscope.operators import benford, duplicates, forest, reconcile, report, validate
 from ledgerscope.plans import audit
 from ledgerscope.plans.loading import with_row_order
 from ledgerscope.schema import FINDINGS_COLUMNS
 from ledgerscope.sources import report_csv
+from ledgerscope.sources.tables import read_bank, read_ledger
 
 TX_SCHEMA = "row_id bigint, Date timestamp_ntz, Amount double, Description string, Transaction_ID string"
 
@@ -160,7 +161,7 @@ def test_report_csv_round_trip(spark):
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, df.collect()), key=str)
     empty = audit.write_report(df.filter("false"), out)
     assert empty.count() == 0 and empty.columns == list(FINDINGS_COLUMNS)
-    text = "".join(open(os.path.join(f"{out}/audit_report.csv", f)).read() for f in os.listdir(f"{out}/audit_report.csv") if f.endswith(".csv"))
+    text = "".join(open(os.path.join(f"{out}/audit_report.csv", f)).read() for f in os.listdir(f"{out}/audit_report.csv") if f.startswith("part-"))
     assert text.startswith("Type,Transaction_ID,Date,Amount,Description,Severity,Notes")
 
 
@@ -217,3 +218,39 @@ def test_hot_id_match_is_exact_and_plans_no_full_outer_join(spark):
     assert {r["match_status"]: r["rows"] for r in reconcile.match_counts(ledger, bank).collect()} == counts
     plan = matched._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" not in plan
+
+
+def test_hot_ids_are_split_between_tasks(spark):
+    """An ID on half of all ledger rows and many bank rows; the final plan deals it to several tasks."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    row = "id AS row_id", "timestamp_ntz'2023-01-01 00:00:00' AS Date", "CAST(id AS double) AS Amount", "sha2(string(id), 256) AS Description"
+    ledger = spark.range(0, 40_000, 1, 8).selectExpr(*row, "IF(id % 2 = 0, 'hot', string(id)) AS Transaction_ID")
+    bank = spark.range(0, 9_000, 1, 8).selectExpr(*row, "IF(id % 3 = 0, 'warm', string(id)) AS Transaction_ID")
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = reconcile.ledger_only(ledger, bank)
+        assert len(found.collect()) == 40_000 - sum(1 for i in range(9_000) if i % 2 and i % 3)
+        assert "skewed" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_duplicates_are_counted_without_sorting(spark, sf001):
+    plan = duplicates.duplicate_findings(read_ledger(spark, sf001), read_bank(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_report_file_quotes_outer_white_space(spark, tmp_path):
+    row = ("Ledger Only", "", d("2023-01-01 10:00:00.5"), 1.5, "  outer  ", 'say "x", or\ny', None)
+    report_csv.write_csv(spark.createDataFrame([row], report_csv.FINDINGS_SCHEMA), str(tmp_path / "report"))
+    lines = {p.read_text() for p in (tmp_path / "report").glob("part-*")}
+    header = "Type,Transaction_ID,Date,Amount,Description,Severity,Notes\n"
+    assert lines == {header, header + 'Ledger Only,"",2023-01-01 10:00:00.500000,1.5,"  outer  ","say ""x"", or\ny",\n'}
+    assert tuple(report_csv.read_report_csv(spark, str(tmp_path / "report")).first()) == row

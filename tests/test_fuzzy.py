@@ -94,21 +94,26 @@ def test_candidates_match_brute_force(spark, data_root, folder):
     matched = fuzzy.rows_with_candidates(ledger, bank).collect()
     assert sorted(r["row_id_ledger"] for r in matched if r["row_id_bank"] is None) == sorted({l for l, _ in want})
     assert sorted(r["row_id_bank"] for r in matched if r["row_id_ledger"] is None) == sorted({b for _, b in want})
+    best = {}
+    for (l, b), points in want.items():
+        best[l] = min(best.get(l, (0, 0)), (-points, b))
+    assert sorted(tuple(r) for r in fuzzy.best_matches(ledger, bank).collect()) == sorted((l, b, -points) for l, (points, b) in best.items())
     pairs = fuzzy.date_window_pairs(ledger, bank)
     assert pairs.count() == pairs.select("row_id_ledger", "row_id_bank").distinct().count()
 
 
 def test_matched_rows_at_the_ends_of_the_window(spark):
-    at = dt.datetime(2023, 5, 10, 14, 30)
+    """Each gap between a ledger and a bank row stands in a month of its own."""
     gaps = [dt.timedelta(days=n, microseconds=m) for n in (-3, -2, 0, 2, 3) for m in (-1, 0, 1)]
     schema = "row_id long, Date timestamp_ntz, Description string, Transaction_ID string"
-    for i, gap in enumerate(gaps):
-        for text in ("Payment to Kestrel", "payment to kestrels"):
-            ledger = spark.createDataFrame([(1, at + gap, "Payment to Kestrel", None)], schema)
-            bank = spark.createDataFrame([(2, at, text, None)], schema)
-            if i % 3 == 1 or text[0] == "P":
-                inside = dt.timedelta(days=-2) <= gap < dt.timedelta(days=3)
-                assert fuzzy.rows_with_candidates(ledger, bank).count() == (2 if inside else 0), (gap, text)
+    cases = [(gap, text, time) for gap in gaps for text in ("payment to kestrel", "payment to kestrels") for time in (0, 14)]
+    at = [dt.datetime(2020 + i // 12, i % 12 + 1, 10, time) for i, (_, _, time) in enumerate(cases)]
+    ledger = spark.createDataFrame([(i, at[i] + gap, "Payment to Kestrel", None) for i, (gap, _, _) in enumerate(cases)], schema)
+    bank = spark.createDataFrame([(i, at[i], text, None) for i, (_, text, _) in enumerate(cases)], schema)
+    inside = [i for i, (gap, _, _) in enumerate(cases) if dt.timedelta(days=-2) <= gap < dt.timedelta(days=3)]
+    matched = fuzzy.rows_with_candidates(ledger, bank).collect()
+    assert sorted(r[0] for r in matched if r[1] is None) == sorted(r[1] for r in matched if r[0] is None) == inside
+    assert sorted(tuple(r) for r in fuzzy.best_matches(ledger, bank).collect()) == [(i, i, 100 if cases[i][1].endswith("l") else 97) for i in inside]
 
 
 def test_matched_rows_of_a_hot_description_form_no_pairs(spark):
@@ -117,6 +122,37 @@ def test_matched_rows_of_a_hot_description_form_no_pairs(spark):
         "id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", "'Card settlement batch' AS Description", "CAST(NULL AS string) AS Transaction_ID"
     )
     assert fuzzy.rows_with_candidates(rows, rows).count() == 200_000
+    best = fuzzy.best_matches(rows, rows)
+    assert best.count() == 100_000 and best.where("row_id_bank = 0 AND score = 100").count() == 100_000
+
+
+def test_descriptions_are_compared_through_their_stems(spark):
+    """A million descriptions with numbers of their own on one day have few stems to compare."""
+    schema = "id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", "concat('Invoice ', 1000000 + id, ' ', element_at(array('Kestrel Supplies Ltd', 'Harbour Textiles', 'Moor Freight'), cast(id % 3 + 1 AS int))) AS Description", "CAST(NULL AS string) AS Transaction_ID"
+    ledger, bank = spark.range(500_000).selectExpr(*schema), spark.range(500_000, 1_000_000).selectExpr(*schema)
+    stems = fuzzy.similar_stems(*fuzzy._stored_pools(ledger, bank), 80, 2, 3000).collect()
+    assert len(stems) == 3 and all(r["must"] for r in stems if "kestrel" in r["stem_ledger"])
+    kestrel = ledger.where("Description LIKE '%Kestrel%'"), bank.where("Description LIKE '%Kestrel%'")
+    assert fuzzy.rows_with_candidates(*kestrel).count() == sum(df.count() for df in kestrel)
+
+
+def test_stem_bounds_hold_for_all_digits(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ledgerscope.functions.similarity import stem_bounds
+
+    rnd = random.Random(5)
+    text = lambda: "".join(rnd.choice("aab 1122") for _ in range(rnd.randint(1, 14)))
+    pairs = [(a, b, score(a, b)) for a, b in ((text(), text()) for _ in range(3000))]
+    stem = lambda t: "".join(c for c in t if not c.isdigit())
+    rows = [(stem(a), stem(b), len(a) - len(stem(a)), len(b) - len(stem(b)), lcs_dp(stem(a), stem(b)), s) for a, b, s in pairs]
+    for threshold in (50, 71, 80):
+        may, must = stem_bounds(F.col("a"), F.col("b"), F.col("m"), F.col("n"), threshold)
+        df = spark.createDataFrame(rows, "a string, b string, m int, n int, _lcs int, score int")
+        assert df.where((F.col("score") > threshold) & ~may).count() == 0
+        assert df.where((F.col("score") <= threshold) & must).count() == 0
 
 
 def test_salted_window_join_gives_the_same_pairs(spark, sf001):
