@@ -21,6 +21,7 @@ from ledgerscope.schema import (
     HIGH_RISK,
     LEDGER_ONLY,
     LEDGER_UNMATCHED,
+    REPORT_KEY,
     ZERO_BANK_AMOUNT,
 )
 
@@ -52,6 +53,22 @@ def audit_report(findings: DataFrame) -> DataFrame:
     return findings.select(*FINDINGS_COLUMNS).distinct()
 
 
+def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Findings of either report with a status: new, open (in both) or resolved (only in the previous).
+
+    Findings are the same if all columns of REPORT_KEY are equal, nulls included. Severity and
+    Notes are those of the current report where it has the finding. Both reports are read twice.
+    """
+    def keys(report: DataFrame) -> DataFrame:
+        return report.select(*[F.col(c).alias(f"_{c}") for c in REPORT_KEY], F.lit(True).alias("_known"))
+
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REPORT_KEY]
+    status = F.when(F.col("_known"), "open").otherwise("new").alias("status")
+    now = current.join(keys(previous), same, "left").select(*FINDINGS_COLUMNS, status)
+    gone = previous.join(keys(current), same, "left_anti").select(*FINDINGS_COLUMNS, F.lit("resolved").alias("status"))
+    return now.unionByName(gone)
+
+
 def _abs_total(amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(~F.isnan(amount), F.abs(amount))), F.lit(0.0))
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, reconcile as by_id
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
 from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT
 from ledgerscope.plans.outputs import shared_folder
-from ledgerscope.schema import DEFAULT_AS_OF
+from ledgerscope.schema import DEFAULT_AS_OF, transactions
 from ledgerscope.sources import report_csv
 
 
@@ -81,6 +83,20 @@ def shared_candidates(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     return fuzzy.rows_with_candidates(ledger, bank).checkpoint(eager=True)
 
 
+def audit_changes(ledger: DataFrame, bank: DataFrame, previous_run: dt.datetime) -> DataFrame:
+    """What changed since the audit of previous_run: new, open and resolved findings.
+
+    The previous report is that of all rows with ``loaded_at`` before previous_run, computed anew, so
+    no earlier output has to be kept. Both reports are written once to the checkpoint folder.
+    """
+
+    def report(*tables: DataFrame) -> DataFrame:
+        return rep.audit_report(five_checks(*tables, shared_candidates(*tables))).checkpoint()
+
+    earlier = [rows.filter(F.col("loaded_at") < F.lit(previous_run).cast("timestamp_ntz")) for rows in (ledger, bank)]
+    return rep.report_changes(*[report(*[transactions(rows) for rows in tables]) for tables in (earlier, (ledger, bank))])
+
+
 def write_report(report: DataFrame, out_dir: str) -> DataFrame:
     """Write the report CSV and the summary CSV beside it; return the report as read back."""
     report_path = f"{out_dir}/audit_report.csv"

@@ -8,6 +8,8 @@ under the shared checkpoint location (see ``ledgerscope.plans.outputs``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, reconcile as by_id
@@ -16,7 +18,7 @@ from ledgerscope.operators import validate
 from ledgerscope.plans import audit, ingest, loading
 from ledgerscope.plans.outputs import job_folder
 from ledgerscope.sources import uploads
-from ledgerscope.sources.tables import read_bank, read_ledger, read_uploads
+from ledgerscope.sources.tables import BANK_TABLE, LEDGER_TABLE, read_bank, read_ledger, read_table, read_uploads
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -212,6 +214,11 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir)))
 
 
+def audit_changes(spark: SparkSession, tables_dir: str, previous_run: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Findings that are new, still open or resolved since the audit of previous_run."""
+    return audit.audit_changes(read_table(spark, tables_dir, LEDGER_TABLE), read_table(spark, tables_dir, BANK_TABLE), previous_run)
+
+
 def findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.findings_summary(rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir))))
 

@@ -49,3 +49,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Callers pass only folders that they made themselves."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

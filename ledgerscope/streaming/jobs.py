@@ -19,10 +19,10 @@ from ledgerscope.operators import forest
 from ledgerscope.operators import report as rep
 from ledgerscope.plans import ingest
 from ledgerscope.plans.outputs import job_folder
-from ledgerscope.schema import DEFAULT_AS_OF, HIGH_RISK, ROW_ID, TRANSACTION_COLUMNS, as_findings
+from ledgerscope.schema import DEFAULT_AS_OF, ROW_ID, TRANSACTION_COLUMNS
 from ledgerscope.sources.files import exists
 from ledgerscope.sources.tables import LEDGER_TABLE, UPLOAD_TABLE, read_ledger
-from ledgerscope.streaming.runner import run_components, run_stream, stream_table, transaction_stream
+from ledgerscope.streaming.runner import Component, run_components, run_stream, stream_table, transaction_stream
 from ledgerscope.streaming.state import (
     DescriptionMatches,
     DigitTally,
@@ -32,6 +32,7 @@ from ledgerscope.streaming.state import (
     ValidationTally,
     ZeroAmounts,
 )
+from ledgerscope.streaming.storage import PublishedTable
 
 
 class AuditState:
@@ -46,6 +47,14 @@ class AuditState:
         self.digits = DigitTally(f"{folder}/digits")
         self.zeros = ZeroAmounts(f"{folder}/zeros")
         self.descriptions = DescriptionMatches(f"{folder}/descriptions")
+        self.duplicate_table = PublishedTable(f"{folder}/duplicate_findings", self.duplicates.findings)
+        self.findings_table = PublishedTable(f"{folder}/findings", self.findings)
+        self.summary_table = PublishedTable(f"{folder}/summary", lambda spark: rep.findings_summary(self.findings_table.current(spark)))
+
+    @property
+    def rule_checks(self) -> list[Component]:
+        """What the findings of all rule-based checks are read off."""
+        return [self.ids, self.one_sided, self.duplicates, self.digits, self.zeros, self.descriptions]
 
     def reconcile_findings(self, spark: SparkSession) -> DataFrame:
         return self.one_sided.findings(spark).unionByName(self.descriptions.unmatched_findings(spark))
@@ -64,7 +73,10 @@ class AuditState:
 
 # Layout version of the state and checkpoint folders; a change of layout takes a new number,
 # so a job never resumes from state written in another layout.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
+
+#: New files of each table that one micro-batch takes, so that the first doesn't hold a whole table.
+FILES_PER_BATCH = 200
 
 
 def _base(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -82,7 +94,7 @@ def _run(
     job: str,
     pick,
     sources=("ledger", "bank"),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> AuditState:
     state_dir, checkpoint = _folders(spark, job, tables_dir)
     state = AuditState(state_dir)
@@ -113,9 +125,9 @@ def stream_reconcile_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_duplicate_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Duplicate findings per source, from group sizes updated as rows arrive."""
-    state = _run(spark, tables_dir, "stream_duplicate_findings", lambda s: [s.duplicates])
-    return state.duplicates.findings(spark)
+    """Duplicate findings per source, written anew after every batch as groups grow."""
+    state = _run(spark, tables_dir, "stream_duplicate_findings", lambda s: [s.duplicates, s.duplicate_table])
+    return state.duplicate_table.current(spark)
 
 
 def stream_zero_bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,17 +151,20 @@ def stream_fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated findings of the rule-based checks, kept current as rows arrive.
 
-    The findings as of the last batch are also written to ``findings`` in the job folder.
+    The table is written anew after every batch. Findings that later rows contradict are gone from it.
     """
-    state = _run(
-        spark,
-        tables_dir,
-        "stream_audit_findings",
-        lambda s: [s.ids, s.one_sided, s.duplicates, s.digits, s.zeros, s.descriptions],
-    )
-    base = _base(spark, "stream_audit_findings", tables_dir)
-    state.findings(spark).write.mode("overwrite").parquet(f"{base}/findings")
-    return spark.read.parquet(f"{base}/findings")
+    state = _run(spark, tables_dir, "stream_audit_findings", lambda s: [*s.rule_checks, s.findings_table])
+    return state.findings_table.current(spark)
+
+
+def stream_findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and absolute totals of the streamed findings per type and severity.
+
+    Both the findings and their summary are written anew after every batch, so withdrawn findings
+    no longer count, and a type without findings disappears.
+    """
+    state = _run(spark, tables_dir, "stream_findings_summary", lambda s: [*s.rule_checks, s.findings_table, s.summary_table])
+    return state.summary_table.current(spark)
 
 
 # Uploads
@@ -234,8 +249,3 @@ def stream_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = stream_table(spark, tables_dir, LEDGER_TABLE).select(ROW_ID, *TRANSACTION_COLUMNS)
     score_stream(ledger, model_path, f"{base}/scores", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/scores")
-
-
-def high_risk_findings(scores: DataFrame) -> DataFrame:
-    """'High Risk Transaction' findings from a scored table."""
-    return as_findings(scores.filter(F.col("high_risk")), HIGH_RISK)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerscope.sources.files import exists, subfolders
+from ledgerscope.sources.files import exists, remove_folder, subfolders
 
 BATCH = "batch"
 DEFAULT_COMPACT_EVERY = 16
@@ -106,6 +106,33 @@ class MergeableTable:
         return self.merge(recent).select(*[f.name for f in self.schema.fields])
 
 
+class PublishedTable:
+    """A result read off the state, written whole after every micro-batch.
+
+    Readers get the newest complete version, also while the stream runs. The one before stays for
+    those still reading it; older versions of the same run are removed. A replayed batch replaces
+    its own version.
+    """
+
+    def __init__(self, folder: str, result: Callable[[SparkSession], DataFrame]):
+        self.folder = folder
+        self.result = result
+        self._made: list[str] = []
+
+    def update(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> None:
+        spark = ledger.sparkSession
+        path = f"{self.folder}/{batch_id}"
+        self.result(spark).write.mode("overwrite").parquet(path)
+        self._made.append(path)
+        while len(self._made) > 2:
+            remove_folder(spark, self._made.pop(0))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The newest version; before the first batch, the result of the empty state."""
+        newest = latest_snapshot(spark, self.folder)
+        return self.result(spark) if newest is None else spark.read.parquet(f"{self.folder}/{newest}")
+
+
 def latest_snapshot(spark: SparkSession, folder: str, upto: int | None = None) -> int | None:
     """Newest complete snapshot in ``folder`` (sub-folders named by batch) at or before ``upto``."""
     done = [

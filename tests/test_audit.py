@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import benford, duplicates, forest, reconcile, report, validate
-from ledgerscope.plans import audit
+from ledgerscope.plans import audit, jobs
 from ledgerscope.plans.loading import with_row_order
 from ledgerscope.schema import FINDINGS_COLUMNS
 from ledgerscope.sources import report_csv
@@ -254,3 +254,23 @@ def test_report_file_quotes_outer_white_space(spark, tmp_path):
     header = "Type,Transaction_ID,Date,Amount,Description,Severity,Notes\n"
     assert lines == {header, header + 'Ledger Only,"",2023-01-01 10:00:00.500000,1.5,"  outer  ","say ""x"", or\ny",\n'}
     assert tuple(report_csv.read_report_csv(spark, str(tmp_path / "report")).first()) == row
+
+
+def test_changes_between_two_audits(spark):
+    """One finding is resolved by a late bank line, one stays open with null, NaN and -0.0, one is new."""
+    schema = TX_SCHEMA + ", loaded_at timestamp_ntz"
+    early, late = d("2024-01-05"), d("2024-08-01")
+    ledger = spark.createDataFrame([
+        (1, d("2024-01-01"), 10.0, "resolved", "TX1", early), (2, None, float("nan"), None, "TX2", early),
+        (3, d("2024-07-01"), 30.0, "new", "TX3", late), (4, None, float("nan"), None, "TX2", late), (5, None, 0.0, "zero", "TX5", late), (6, None, -0.0, "zero", "TX5", early),
+    ], schema)
+    bank = spark.createDataFrame([(11, d("2024-01-01"), 10.0, "x", "TX1", late)], schema)
+    changes = audit.audit_changes(ledger, bank, d("2024-07-01")).where("Type = 'Ledger Only'").collect()
+    assert sorted((r["Transaction_ID"], r["status"]) for r in changes) == [("TX1", "resolved"), ("TX2", "open"), ("TX3", "new"), ("TX5", "open")]
+    assert all(r["Severity"] == "High" and r["Notes"] for r in changes)
+
+
+def test_changes_add_up_to_both_reports(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    status = {r["status"]: r["count"] for r in jobs.audit_changes(spark, tables).groupBy("status").count().collect()}
+    assert status["new"] + status["open"] == jobs.audit_report(spark, tables).count()

@@ -6,6 +6,7 @@ every piece is a restart; rows whose counterpart arrives in a later piece exerci
 that later rows contradict. The end state is compared with the batch job over whole tables.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -179,3 +180,28 @@ def test_risk_stream_scores_like_batch(spark, sf0001):
     expected = {r["row_id"]: r["score"] for r in forest.score_rows(ledger, trees).collect()}
     assert set(got) == set(expected)
     assert all(got[k][0] == expected[k] and got[k][1] == (expected[k] > cut) for k in expected)
+
+
+def test_findings_are_current_between_batches(spark, tmp_path):
+    """A bank line withdraws a finding, a copy adds one, and only the last versions are kept."""
+    schema = "row_id bigint, Date timestamp_ntz, Amount double, Description string, Transaction_ID string"
+    day = dt.datetime(2024, 5, 1)
+    state = streams.AuditState(str(tmp_path / "state"))
+    parts = [*state.rule_checks, state.findings_table, state.summary_table]
+    row = lambda i, amount, id: (i, day + dt.timedelta(days=i), amount, f"sale {i}", id)
+    batches = [
+        ([row(1, 10.0, "TX1"), row(2, 20.25, "TX2")], []),
+        ([], [(11, day, 10.0, "sale", "TX1")]),
+        ([(3, *row(2, 20.25, "TX2")[1:])], [(12, day, 0.0, "fee", "TX3")]),
+    ]
+    expected = [
+        {("Ledger Only", "High", 2, 30.25)},
+        {("Ledger Only", "High", 1, 20.25)},
+        {("Ledger Only", "High", 1, 20.25), ("Duplicate in Ledger", "Medium", 1, 20.25), ("Bank Only", "High", 1, 0.0), ("Zero Bank Amount", "Low", 1, 0.0)},
+    ]
+    for number, (ledger, bank) in enumerate(batches):
+        for part in parts:
+            part.update(spark.createDataFrame(ledger, schema), spark.createDataFrame(bank, schema), number)
+        assert {tuple(r) for r in state.summary_table.current(spark).collect()} == expected[number]
+        assert state.findings_table.current(spark).count() == sum(n for _, _, n, _ in expected[number])
+    assert sorted(p.name for p in (tmp_path / "state" / "findings").iterdir()) == ["1", "2"]
