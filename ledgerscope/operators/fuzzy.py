@@ -326,37 +326,44 @@ def best_matches(
     """Best candidate per ledger row, highest score then lowest bank row_id, without forming pairs.
 
     Each distinct key and time of the ledger looks up the lowest row_id that every similar key has
-    in its window. Whole days inside the window come from a table of the lowest row_id per key and
-    day. On the window's first day that is the lowest of all later rows, and on its last day of all
-    earlier ones, from running minima over the day's distinct times.
+    in its window (see ``lowest_in_window``).
     """
     lp, bp = _stored_pools(ledger, bank)
     moments = lp.select("key", F.col("Date_ledger").alias("time")).distinct()
     key_pairs = _similar_keys(lp, bp, similar_stems(lp, bp, threshold, days, rows_per_split), threshold, days, rows_per_split)
     similar = moments.join(key_pairs.select(F.col("key_ledger").alias("key"), F.col("_similar_key").alias("other"), "score"), "key")
-    probes = moments.select("key", "time", F.col("key").alias("other"), F.lit(100).alias("score")).union(similar.select("key", "time", "other", "score")).checkpoint()
-    banked = bp.groupBy(F.col("key").alias("other"), F.col("Date_bank").alias("at")).agg(F.min("row_id_bank").alias("row"))
+    probes = moments.select("key", "time", F.col("key").alias("other"), F.lit(100).alias("score")).union(similar.select("key", "time", "other", "score"))
     start, end = F.col("time") - F.make_dt_interval(F.lit(days + 1)), F.col("time") + F.make_dt_interval(F.lit(days))
-
-    def on_last_day(bound: Column, first_day: bool) -> DataFrame:
-        """Lowest row_id after the bound (exclusive) or up to it (inclusive) on the bound's day."""
-        asks = probes.select("other", bound.alias("at"), F.lit(None).cast("long").alias("row"), F.struct("key", "time", "score").alias("ask"))
-        both = banked.withColumn("ask", F.lit(None).cast(asks.schema["ask"].dataType)).select("other", "at", "row", "ask").union(asks)
-        order = [F.col("at").desc(), F.col("row").asc_nulls_first()] if first_day else [F.col("at"), F.col("row").asc_nulls_last()]
-        so_far = Window.partitionBy("other", F.to_date("at")).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return both.withColumn("row", F.min("row").over(so_far)).filter("ask IS NOT NULL AND row IS NOT NULL").select("ask.*", "row")
-
-    found = on_last_day(start, True).union(on_last_day(end, False))
-    if days > 0:
-        whole = F.explode(F.sequence(F.date_add(F.to_date(start), 1), F.date_sub(F.to_date(end), 1))).alias("day")
-        by_day = banked.groupBy("other", F.to_date("at").alias("day")).agg(F.min("row").alias("row"))
-        found = found.union(probes.select("key", "time", "score", "other", whole).join(by_day, ["other", "day"]).select("key", "time", "score", "row"))
+    asks = probes.select("other", F.struct("key", "time", "score").alias("ask"), start.alias("start"), end.alias("end")).checkpoint()
+    found = lowest_in_window(asks, bp.select(F.col("key").alias("other"), F.col("Date_bank").alias("at"), F.col("row_id_bank").alias("row"))).select("ask.*", "row")
     best = found.groupBy("key", "time").agg(F.min(F.struct((-F.col("score")).alias("less"), "row")).alias("best"))
     return lp.join(best, (F.col("Date_ledger") == F.col("time")) & (lp["key"] == best["key"])).select(
         "row_id_ledger", F.col("best.row").alias("row_id_bank"), (-F.col("best.less")).cast("int").alias("score")
     )
 
 
+def lowest_in_window(asks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lowest row of each ask's other name after its start and up to its end.
+
+    asks has other, ask (kept as it is), start and end, on different days; rows has other, at and row.
+    An ask comes back once for each part of its window that has a row, with the lowest there: the rest of
+    the first day, each whole day between, and the last day so far. The caller takes the least.
+    """
+    rows = rows.groupBy("other", "at").agg(F.min("row").alias("row"))
+
+    def on_end_day(bound: str) -> DataFrame:
+        points = asks.select("other", F.col(bound).alias("at"), F.lit(None).cast("long").alias("row"), "ask")
+        both = rows.withColumn("ask", F.lit(None).cast(points.schema["ask"].dataType)).select("other", "at", "row", "ask").union(points)
+        order = [F.col("at").desc(), F.col("row").asc_nulls_first()] if bound == "start" else [F.col("at"), F.col("row").asc_nulls_last()]
+        so_far = Window.partitionBy("other", F.to_date("at")).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return both.withColumn("row", F.min("row").over(so_far)).filter("ask IS NOT NULL AND row IS NOT NULL").select("ask", "row")
+
+    first, last = F.date_add(F.to_date("start"), 1), F.date_sub(F.to_date("end"), 1)
+    by_day = rows.groupBy("other", F.to_date("at").alias("day")).agg(F.min("row").alias("row"))
+    between = asks.select("other", "ask", F.explode(F.when(first <= last, F.sequence(first, last))).alias("day")).join(by_day, ["other", "day"])
+    return on_end_day("start").union(on_end_day("end")).union(between.select("ask", "row"))
+
+
 def approx_fuzzy_candidates(
     ledger: DataFrame,
     bank: DataFrame,

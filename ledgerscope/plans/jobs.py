@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, reconcile as by_id
+from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, rebooked, reconcile as by_id
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
 from ledgerscope.plans import audit, ingest, loading
@@ -153,6 +153,10 @@ def duplicate_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.duplicate_findings(*_inputs(spark, tables_dir))
 
 
+def double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebooked.double_bookings(*_inputs(spark, tables_dir))
+
+
 def zero_bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amounts.zero_bank_amounts(read_bank(spark, tables_dir))
 

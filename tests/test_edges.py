@@ -9,6 +9,7 @@ from ledgerscope.operators.validate import AuditGateError
 from ledgerscope.plans.loading import load_data
 from ledgerscope.plans.outputs import job_folder
 from ledgerscope.schema import FINDINGS_SCHEMA
+from ledgerscope.sources import uploads
 from ledgerscope.sources.uploads import read_transactions
 
 ROWS = "row_id long, Date timestamp_ntz, Amount double, Description string, Transaction_ID string"
@@ -73,3 +74,24 @@ def test_job_folder_does_not_depend_on_the_working_directory(spark, tmp_path, mo
     here = job_folder(spark, "job", "file:///data/tables")
     monkeypatch.chdir(tmp_path)
     assert job_folder(spark, "job", "file:///data/tables") == here
+
+
+def test_violations_of_uploaded_lines(spark):
+    """Lines made up for the test: a header without an ID column, a broken quote, wrong types."""
+    at = dt.datetime(2024, 5, 1)
+    files = {
+        "a.csv": ["Date,Amount,Description,Transaction_ID", "2024-01-02,12.5,fine,TX1", "yesterday,abc,both wrong,", '2024-01-02,1,"open,TX2', "NA,,missing is no wrong type,"],
+        "b.csv": ["Amount,Date,Description", "1e3,01/31/2024,fine"],
+    }
+    lines = [(n * 100 + i, name, "bank", at, i + 1, line) for n, (name, texts) in enumerate(files.items()) for i, line in enumerate(texts)]
+    found = uploads.schema_violations(spark.createDataFrame(lines, "line_id long, file_name string, kind string, uploaded_at timestamp_ntz, line_no int, line string"))
+    assert set(map(tuple, found.collect())) == {
+        ("a.csv", at, 3, "wrong_type", "Date", "yesterday"), ("a.csv", at, 3, "wrong_type", "Amount", "abc"),
+        ("a.csv", at, 4, "malformed_line", None, None), ("b.csv", at, None, "missing_column", "Transaction_ID", None),
+    }
+
+
+def test_transactions_of_several_finding_types(spark):
+    row = lambda kind, id, text="x": (kind, id, None, 1.0, text, "High", "n")
+    findings = spark.createDataFrame([row("Ledger Only", "TX1"), row("Ledger Only", "TX1"), row("Duplicate in Ledger", "TX1"), row("Bank Only", "TX2"), row("Bank Only", "TX2", "y"), row("Bank Only", None), row("Ledger Unmatched", None)], FINDINGS_SCHEMA)
+    assert [tuple(r) for r in report.multi_type_transactions(findings).collect()] == [("TX1", ["Duplicate in Ledger", "Ledger Only"], 2, 2)]

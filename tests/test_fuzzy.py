@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from ledgerscope.functions.similarity import lcs_length_py
-from ledgerscope.operators import fuzzy
+from ledgerscope.operators import fuzzy, rebooked
 from ledgerscope.operators.window_join import band_pairs
 from ledgerscope.sources.tables import read_bank, read_ledger
 
@@ -229,3 +229,30 @@ def test_key_level_plan_gives_the_exact_candidates(spark, data_root, folder):
     by_rows = sorted(tuple(r) for r in fuzzy.fuzzy_candidates(ledger, bank).collect())
     by_keys = sorted(tuple(r) for r in fuzzy.fuzzy_candidates(ledger, bank, by_key=True).collect())
     assert by_keys == by_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_double_bookings_match_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    sides = {"ledger": read_ledger(spark, tables), "bank": read_bank(spark, tables)}
+    want = set()
+    for source, rows in sides.items():
+        groups = {}
+        for r in rows.collect():
+            if r["Date"] and r["Description"] is not None and r["Amount"] is not None and abs(r["Amount"]) < float("inf"):
+                groups.setdefault(r["Amount"] + 0.0, []).append((r["row_id"], r["Date"], key(r["Description"]), r["Amount"]))
+        for group in groups.values():
+            for i, time, text, amount in group:
+                earlier = [(-score(text, t), j) for j, at, t, _ in group if j < i and abs(at - time) < dt.timedelta(days=3)]
+                if earlier and min(earlier)[0] < -80:
+                    want.add((source, i, min(earlier)[1], -min(earlier)[0], amount))
+    got = [tuple(r) for r in rebooked.double_bookings(*sides.values()).collect()]
+    assert len(got) == len(want) and set(got) == want and want
+
+
+def test_repeated_bookings_form_no_pairs(spark):
+    rows = spark.range(50_000).selectExpr(
+        "id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", "9.5D AS Amount", "'Card settlement batch' AS Description", "CAST(NULL AS string) AS Transaction_ID"
+    )
+    found = rebooked.double_bookings(rows, rows.limit(0))
+    assert found.count() == 49_999 and found.where("original_row_id = 0 AND score = 100").count() == 49_999
