@@ -22,6 +22,9 @@ from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.schema import DEFAULT_AS_OF, transactions
 from ledgerscope.sources import report_csv
 
+#: When the audit that ``audit_changes`` compares with was run, unless the caller says otherwise.
+PREVIOUS_RUN = dt.datetime(2024, 7, 1)
+
 
 def reconcile(
     ledger: DataFrame,
@@ -83,7 +86,7 @@ def shared_candidates(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     return fuzzy.rows_with_candidates(ledger, bank).checkpoint(eager=True)
 
 
-def audit_changes(ledger: DataFrame, bank: DataFrame, previous_run: dt.datetime) -> DataFrame:
+def audit_changes(ledger: DataFrame, bank: DataFrame, previous_run: dt.datetime = PREVIOUS_RUN) -> DataFrame:
     """What changed since the audit of previous_run: new, open and resolved findings.
 
     The previous report is that of all rows with ``loaded_at`` before previous_run, computed anew, so

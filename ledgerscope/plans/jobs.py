@@ -8,8 +8,6 @@ under the shared checkpoint location (see ``ledgerscope.plans.outputs``).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, rebooked, reconcile as by_id
@@ -218,9 +216,9 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.audit_report(audit.five_checks(*_with_candidates(spark, tables_dir)))
 
 
-def audit_changes(spark: SparkSession, tables_dir: str, previous_run: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
-    """Findings that are new, still open or resolved since the audit of previous_run."""
-    return audit.audit_changes(read_table(spark, tables_dir, LEDGER_TABLE), read_table(spark, tables_dir, BANK_TABLE), previous_run)
+def audit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings that are new, still open or resolved since the previous audit."""
+    return audit.audit_changes(read_table(spark, tables_dir, LEDGER_TABLE), read_table(spark, tables_dir, BANK_TABLE))
 
 
 def findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
