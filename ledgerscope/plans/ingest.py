@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.plans.loading import checked_lines
 from ledgerscope.schema import DEFAULT_AS_OF, TRANSACTION_COLUMNS
+from ledgerscope.sources.files import exists
 from ledgerscope.sources.uploads import UPLOAD_KEY
 
 LINES_SCHEMA = (
@@ -32,15 +33,8 @@ LINES_SCHEMA = (
 MANIFEST_SCHEMA = "file_name string, uploaded_at timestamp_ntz, batch bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
