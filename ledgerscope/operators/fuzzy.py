@@ -179,7 +179,7 @@ def bank_match_status(ledger: DataFrame, bank: DataFrame, candidates: DataFrame)
     return _status(bank, ledger, candidates.select(F.col("row_id_bank").alias(ROW_ID)), "bank_only")
 
 
-def _stem(key: Column) -> Column:
+def stem_of(key: Column) -> Column:
     """A key without its digits, after their number and a colon."""
     letters = F.regexp_replace(key, "[0-9]", "")
     return F.concat((F.length(key) - F.length(letters)).cast("string"), F.lit(":"), letters)
@@ -245,10 +245,25 @@ def _stored_pools(ledger: DataFrame, bank: DataFrame) -> tuple[DataFrame, DataFr
     pools = []
     for df, side in ((ledger, "ledger"), (bank, "bank")):
         pool = _keyed_pool(df, side).drop(f"len_{side}").withColumnRenamed(f"key_{side}", "key")
-        pools.append(pool.withColumn("stem", _stem(F.col("key"))).checkpoint())
+        pools.append(pool.withColumn("stem", stem_of(F.col("key"))).checkpoint())
     return pools[0], pools[1]
 
 
+def linked_names(lp: DataFrame, bp: DataFrame, threshold: int = DEFAULT_THRESHOLD, days: int = DEFAULT_DAYS, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """in_ledger, name and other: the similar names of the other side for each name of the pools.
+
+    The pools have a key, its stem and a date. Names are stems where those settle that all their keys are
+    similar, and keys elsewhere. Equal keys are similar too, but not listed unless through their stems.
+    """
+    stems = similar_stems(lp, bp, threshold, days, rows_per_split).checkpoint()
+    one_by_one = _similar_keys(lp, bp, stems.filter(~F.col("must")), threshold, days, rows_per_split)
+    links = stems.filter("must").select("stem_ledger", "stem_bank").union(one_by_one.select("key_ledger", "_similar_key")).toDF("l", "b")
+    return links.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("in_ledger"), F.col("l").alias("name"), F.col("b").alias("other")),
+        F.struct(F.lit(False).alias("in_ledger"), F.col("b").alias("name"), F.col("l").alias("other")),
+    )))
+
+
 def rows_with_candidates(
     ledger: DataFrame,
     bank: DataFrame,
@@ -266,19 +281,13 @@ def rows_with_candidates(
     description that many rows of a day share costs no more than those rows.
     """
     lp, bp = _stored_pools(ledger, bank)
-    stems = similar_stems(lp, bp, threshold, days, rows_per_split).checkpoint()
     rows = lp.select(F.lit(True).alias("in_ledger"), F.col("row_id_ledger").alias("id"), F.col("Date_ledger").alias("time"), "key", "stem")
     rows = rows.union(bp.select(F.lit(False), "row_id_bank", "Date_bank", "key", "stem"))
     names = F.explode(F.array("key", "stem"))  # no key holds a colon, every stem does
     spans = rows.select("in_ledger", "time", names.alias("other")).groupBy((~F.col("in_ledger")).alias("in_ledger"), "other", F.to_date("time").alias("day")).agg(
         F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
-    one_by_one = _similar_keys(lp, bp, stems.filter(~F.col("must")), threshold, days, rows_per_split)
-    links = stems.filter("must").select("stem_ledger", "stem_bank").union(one_by_one.select("key_ledger", "_similar_key")).toDF("l", "b")
-    links = links.select(F.inline(F.array(
-        F.struct(F.lit(True).alias("in_ledger"), F.col("l").alias("name"), F.col("b").alias("other")),
-        F.struct(F.lit(False).alias("in_ledger"), F.col("b").alias("name"), F.col("l").alias("other")),
-    )))
+    links = linked_names(lp, bp, threshold, days, rows_per_split)
     named = rows.select("in_ledger", "id", "time", names.alias("name"))
     probes = rows.select("in_ledger", "id", "time", F.col("key").alias("other")).union(named.join(links, ["in_ledger", "name"]).select("in_ledger", "id", "time", "other"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, rebooked, reconcile as by_id
+from ledgerscope.operators import amounts, benford, duplicates, forest, fuzzy, mismatches, rebooked, reconcile as by_id, rollforward, settle
 from ledgerscope.operators import report as rep
 from ledgerscope.operators import validate
 from ledgerscope.plans import audit, ingest, loading
@@ -110,6 +110,17 @@ def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fuzzy.best_matches(*_inputs(spark, tables_dir))
 
 
+def settle_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger line settled by at most one bank line, and what is left over on either side."""
+    ledger, bank = _inputs(spark, tables_dir)
+    return settle.settle_one_to_one(ledger, bank, fuzzy.fuzzy_candidates(ledger, bank))
+
+
+def open_items_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreconciled items of each side month by month, from the tables with their load times."""
+    return rollforward.open_items_rollforward(read_table(spark, tables_dir, LEDGER_TABLE), read_table(spark, tables_dir, BANK_TABLE))
+
+
 def ledger_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, bank = _inputs(spark, tables_dir)
     return fuzzy.ledger_unmatched(ledger, fuzzy.rows_with_candidates(ledger, bank))
