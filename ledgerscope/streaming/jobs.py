@@ -15,19 +15,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import forest
+from ledgerscope.operators import forest, fuzzy
 from ledgerscope.operators import report as rep
 from ledgerscope.plans import ingest
 from ledgerscope.plans.outputs import job_folder
-from ledgerscope.schema import DEFAULT_AS_OF, ROW_ID, TRANSACTION_COLUMNS
+from ledgerscope.schema import DEFAULT_AS_OF, ROW_ID, TRANSACTION_COLUMNS, TRANSACTION_ID
 from ledgerscope.sources.files import exists
 from ledgerscope.sources.tables import LEDGER_TABLE, UPLOAD_TABLE, read_ledger
 from ledgerscope.streaming.runner import Component, run_components, run_stream, stream_table, transaction_stream
 from ledgerscope.streaming.state import (
-    DescriptionMatches,
+    BestMatches,
     DigitTally,
     DuplicateGroups,
     IdTally,
+    MatchedRows,
     OneSidedIds,
     ValidationTally,
     ZeroAmounts,
@@ -46,18 +47,26 @@ class AuditState:
         self.duplicates = DuplicateGroups(f"{folder}/duplicates")
         self.digits = DigitTally(f"{folder}/digits")
         self.zeros = ZeroAmounts(f"{folder}/zeros")
-        self.descriptions = DescriptionMatches(f"{folder}/descriptions")
+        self.best_matches = BestMatches(f"{folder}/best_matches")
+        self.matched_rows = MatchedRows(f"{folder}/matched_rows")
         self.duplicate_table = PublishedTable(f"{folder}/duplicate_findings", self.duplicates.findings)
         self.findings_table = PublishedTable(f"{folder}/findings", self.findings)
+        self.status_table = PublishedTable(f"{folder}/ledger_status", self.ledger_match_status)
         self.summary_table = PublishedTable(f"{folder}/summary", lambda spark: rep.findings_summary(self.findings_table.current(spark)))
 
     @property
     def rule_checks(self) -> list[Component]:
         """What the findings of all rule-based checks are read off."""
-        return [self.ids, self.one_sided, self.duplicates, self.digits, self.zeros, self.descriptions]
+        return [self.ids, self.one_sided, self.duplicates, self.digits, self.zeros, self.matched_rows]
 
     def reconcile_findings(self, spark: SparkSession) -> DataFrame:
-        return self.one_sided.findings(spark).unionByName(self.descriptions.unmatched_findings(spark))
+        return self.one_sided.findings(spark).unionByName(self.matched_rows.unmatched_findings(spark))
+
+    def ledger_match_status(self, spark: SparkSession) -> DataFrame:
+        """How every ledger row seen so far reconciles: by ID, by description or not at all."""
+        with_id = self.one_sided.rows.read(spark).filter("source = 'ledger'").select(ROW_ID, TRANSACTION_ID)
+        rows = with_id.unionByName(self.matched_rows.rows(spark, "ledger").select(ROW_ID, TRANSACTION_ID))
+        return fuzzy.ledger_match_status(rows, self.ids.per_id(spark).filter("n_bank > 0"), self.matched_rows.matched.current(spark).filter("row_id_ledger IS NOT NULL"))
 
     def findings(self, spark: SparkSession) -> DataFrame:
         """Deduplicated findings of reconciliation, duplicates, zero amounts and Benford."""
@@ -73,7 +82,7 @@ class AuditState:
 
 # Layout version of the state and checkpoint folders; a change of layout takes a new number,
 # so a job never resumes from state written in another layout.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 #: New files of each table that one micro-batch takes, so that the first doesn't hold a whole table.
 FILES_PER_BATCH = 200
@@ -144,8 +153,17 @@ def stream_benford_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best similar bank row per ID-less ledger row, revised when a better one arrives."""
-    state = _run(spark, tables_dir, "stream_fuzzy_best_match", lambda s: [s.descriptions])
-    return state.descriptions.best_match(spark)
+    state = _run(spark, tables_dir, "stream_fuzzy_best_match", lambda s: [s.best_matches])
+    return state.best_matches.current(spark)
+
+
+def stream_ledger_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reconciliation status of every ledger row, written anew after every batch.
+
+    A status changes when a counterpart arrives, from ledger_only to id_matched or from unmatched to fuzzy_matched.
+    """
+    state = _run(spark, tables_dir, "stream_ledger_match_status", lambda s: [s.ids, s.one_sided, s.matched_rows, s.status_table])
+    return state.status_table.current(spark)
 
 
 def stream_audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

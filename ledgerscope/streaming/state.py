@@ -8,13 +8,14 @@ late row simply adds to its key however old its Date is.
 
 Findings that later rows contradict (a one-sided ID whose counterpart arrives, an ID-less row
 that gains a similar partner, a Benford finding that stops holding) are never stored as
-findings: the components store counts and pairs, and findings are read off them, so a read
+findings: the components store counts and matches, and findings are read off them, so a read
 after any batch reflects every row that batch has seen.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from ledgerscope.schema import (
     DUPLICATE_IN_LEDGER,
     FINDINGS_SCHEMA,
     LEDGER_ONLY,
-    LEDGER_UNMATCHED,
     DEFAULT_AS_OF,
     ROW_ID,
     TRANSACTION_ID,
@@ -220,35 +220,22 @@ def _month(date: F.Column) -> F.Column:
     return (F.year(date) * 12 + F.month(date) - 1).cast("int")
 
 
-class DescriptionMatches:
-    """Similar ID-less ledger and bank rows within the date window, as both sides arrive.
+class _IdlessRows:
+    """ID-less ledger and bank rows, whose counterparts are found by description as both sides arrive.
 
-    Each batch pairs its new ID-less ledger rows with every ID-less bank row seen so far and
-    its new bank rows with the earlier ledger rows, so a pair is found in the batch where its
-    later row arrives, however many months late. Earlier rows are stored by calendar month of
-    Date and only the months a new row's window can reach are read back. Candidate pairs are
-    stored per batch; the best bank row per ledger row and the set of matched bank rows are
-    mergeable tables over them, so a better candidate arriving later revises the match.
+    Each batch looks up its new ledger rows among all ID-less bank rows seen so far, and the
+    earlier ledger rows among its new bank rows. So a match is found in the batch where its later row
+    arrives, however many months late. Earlier rows are stored by calendar month of Date, and only
+    the months a new row's window can reach are read back. No row pairs are formed or stored, so a
+    description that very many rows share costs no more than those rows.
     """
 
     POOL_SCHEMA = ROWS_SCHEMA + ", month int"
-    PAIRS_SCHEMA = "row_id_ledger bigint, row_id_bank bigint, score int"
-    BEST_SCHEMA = "row_id_ledger bigint, best struct<neg_score:int,bank:bigint>"
-
-    def __init__(
-        self,
-        folder: str,
-        threshold: int = fuzzy.DEFAULT_THRESHOLD,
-        days: int = fuzzy.DEFAULT_DAYS,
-    ):
+
+    def __init__(self, folder: str, threshold: int = fuzzy.DEFAULT_THRESHOLD, days: int = fuzzy.DEFAULT_DAYS):
         self.threshold = threshold
         self.days = days
         self.pool = BatchTable(f"{folder}/idless", self.POOL_SCHEMA, partition_by=("source", "month"))
-        self.pairs = BatchTable(f"{folder}/pairs", self.PAIRS_SCHEMA)
-        self.best = MergeableTable(f"{folder}/best", self.BEST_SCHEMA, min_by_key(("row_id_ledger",), "best"))
-        self.matched_bank = MergeableTable(
-            f"{folder}/matched_bank", "row_id_bank bigint", lambda df: df.distinct()
-        )
 
     def _reach(self, rows: DataFrame) -> list[int]:
         """Months that the date windows of ``rows`` can touch.
@@ -260,51 +247,60 @@ class DescriptionMatches:
         months = {int(r["m"]) for r in found.collect()}
         return sorted({m + k for m in months for k in (-1, 0, 1)})
 
-    def _earlier(self, spark: SparkSession, source: str, batch_id: int, months: list[int]) -> DataFrame:
-        if not months:
-            return spark.createDataFrame([], ROWS_SCHEMA).drop("source")
-        rows = self.pool.read(spark, upto=batch_id - 1).filter(
-            (F.col("source") == source) & F.col("month").isin(months)
-        )
-        return rows.drop("source", "month", BATCH)
+    def _earlier(self, source: str, batch_id: int, near: DataFrame) -> DataFrame:
+        """Rows of earlier batches in the months that the windows of ``near`` reach."""
+        rows = self.pool.read(near.sparkSession, upto=batch_id - 1)
+        return _side(rows.filter(F.col("month").isin(self._reach(near))), source).drop("month")
 
-    def update(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> None:
-        spark = ledger.sparkSession
+    def _meetings(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> list[tuple[DataFrame, DataFrame]]:
+        """Store the batch; return the ledger and bank rows that first meet in it, each pair of rows once."""
         new = _tagged(fuzzy.idless(ledger), fuzzy.idless(bank)).withColumn("month", _month(F.col(DATE)))
         self.pool.write(new, batch_id)
-        stored = self.pool.read(spark, after=batch_id - 1, upto=batch_id)
-        new_ledger, new_bank = _side(stored, "ledger").drop("month"), _side(stored, "bank").drop("month")
-        old_bank = self._earlier(spark, "bank", batch_id, self._reach(new_ledger))
-        old_ledger = self._earlier(spark, "ledger", batch_id, self._reach(new_bank))
-        pairs = fuzzy.fuzzy_candidates(
-            new_ledger, old_bank.unionByName(new_bank), self.threshold, self.days
-        ).unionByName(fuzzy.fuzzy_candidates(old_ledger, new_bank, self.threshold, self.days))
-        self.pairs.write(pairs, batch_id)
-        written = self.pairs.read(spark, after=batch_id - 1, upto=batch_id)
-        best = written.groupBy("row_id_ledger").agg(
-            F.min(
-                F.struct((-F.col("score")).cast("int").alias("neg_score"), F.col("row_id_bank").alias("bank"))
-            ).alias("best")
-        )
-        self.best.add(best, batch_id)
-        self.matched_bank.add(written.select("row_id_bank").distinct(), batch_id)
+        stored = self.pool.read(ledger.sparkSession, after=batch_id - 1, upto=batch_id)
+        new_ledger, new_bank = (_side(stored, source).drop("month") for source in SOURCES)
+        old_ledger = self._earlier("ledger", batch_id, new_bank)
+        meetings = [(new_ledger, self._earlier("bank", batch_id, new_ledger).unionByName(new_bank))]
+        return meetings if old_ledger.isEmpty() else [*meetings, (old_ledger, new_bank)]
+
+
+class BestMatches(_IdlessRows):
+    """The best similar bank row of every ledger row, revised when a better one arrives."""
+
+    def __init__(self, folder: str, **options):
+        super().__init__(folder, **options)
+        schema = "row_id_ledger bigint, best struct<neg_score:int,bank:bigint>"
+        self.best = MergeableTable(f"{folder}/best", schema, min_by_key(("row_id_ledger",), "best"))
+
+    def update(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> None:
+        found = [fuzzy.best_matches(*sides, self.threshold, self.days) for sides in self._meetings(ledger, bank, batch_id)]
+        best = F.struct((-F.col("score")).cast("int").alias("neg_score"), F.col("row_id_bank").alias("bank")).alias("best")
+        self.best.add(reduce(DataFrame.unionByName, found).select("row_id_ledger", best), batch_id)
 
-    def best_match(self, spark: SparkSession) -> DataFrame:
-        """Best bank row per ledger row: highest score, then lowest bank row_id."""
+    def current(self, spark: SparkSession) -> DataFrame:
+        """row_id_ledger, row_id_bank and score: the highest score, then the lowest bank row_id."""
         return self.best.current(spark).select(
             "row_id_ledger",
             F.col("best.bank").alias("row_id_bank"),
             (-F.col("best.neg_score")).cast("int").alias("score"),
         )
 
-    def unmatched_findings(self, spark: SparkSession) -> DataFrame:
-        """'Ledger Unmatched' and ID-less 'Bank Only' findings: rows no candidate pair covers."""
-        rows = self.pool.read(spark)
-        ledger = _side(rows, "ledger").drop("month").join(
-            self.best.current(spark).select(F.col("row_id_ledger").alias(ROW_ID)), ROW_ID, "left_anti"
-        )
-        bank = _side(rows, "bank").drop("month").join(
-            self.matched_bank.current(spark).select(F.col("row_id_bank").alias(ROW_ID)), ROW_ID, "left_anti"
-        )
-        return as_findings(ledger, LEDGER_UNMATCHED).unionByName(as_findings(bank, BANK_ONLY))
 
+class MatchedRows(_IdlessRows):
+    """Which rows of either side have any similar row on the other."""
+
+    def __init__(self, folder: str, **options):
+        super().__init__(folder, **options)
+        self.matched = MergeableTable(f"{folder}/matched", "row_id_ledger bigint, row_id_bank bigint", lambda df: df.distinct())
+
+    def update(self, ledger: DataFrame, bank: DataFrame, batch_id: int) -> None:
+        found = [fuzzy.rows_with_candidates(*sides, self.threshold, self.days) for sides in self._meetings(ledger, bank, batch_id)]
+        self.matched.add(reduce(DataFrame.unionByName, found), batch_id)
+
+    def rows(self, spark: SparkSession, source: str) -> DataFrame:
+        """All ID-less rows of one side seen so far."""
+        return _side(self.pool.read(spark), source).drop("month")
+
+    def unmatched_findings(self, spark: SparkSession) -> DataFrame:
+        """'Ledger Unmatched' and ID-less 'Bank Only' findings: rows that nothing resembles."""
+        matched = self.matched.current(spark)
+        return fuzzy.ledger_unmatched(self.rows(spark, "ledger"), matched).unionByName(fuzzy.bank_unmatched_idless(self.rows(spark, "bank"), matched))

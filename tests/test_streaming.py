@@ -47,7 +47,7 @@ def fed(spark, odd):
     bank_pieces = pieces_of(spark.read.parquet(table_path(odd, "bank_lines")), "loaded_at", PIECES)
     state = streams.AuditState(tempfile.mkdtemp(prefix="ledgerscope-stream-state-"))
     checkpoint = tempfile.mkdtemp(prefix="ledgerscope-stream-ckpt-")
-    parts = [state.validation, state.ids, state.one_sided, state.duplicates, state.digits, state.zeros, state.descriptions]
+    parts = [state.validation, state.ids, state.one_sided, state.duplicates, state.digits, state.zeros, state.best_matches, state.matched_rows]
     for lp, bp in zip(ledger_pieces, bank_pieces):
         lp.write.mode("append").parquet(table_path(tables, "ledger_entries"))
         bp.write.mode("append").parquet(table_path(tables, "bank_lines"))
@@ -95,7 +95,30 @@ def test_benford_test(spark, fed):
 def test_fuzzy_best_match(spark, fed):
     state, ledger, bank = fed
     expected = fuzzy.fuzzy_best_match(fuzzy.fuzzy_candidates(ledger, bank))
-    assert rows_key(state.descriptions.best_match(spark)) == rows_key(expected)
+    assert rows_key(state.best_matches.current(spark)) == rows_key(expected)
+
+
+def test_ledger_match_status(spark, fed):
+    state, ledger, bank = fed
+    expected = fuzzy.ledger_match_status(ledger, bank, fuzzy.fuzzy_candidates(ledger, bank))
+    assert rows_key(state.ledger_match_status(spark)) == rows_key(expected)
+
+
+def test_statuses_change_when_counterparts_arrive(spark, tmp_path):
+    """Many equal rows a side form no pairs, and a late bank line settles rows of an earlier batch."""
+    state = streams.AuditState(str(tmp_path / "state"))
+    parts = [state.ids, state.one_sided, state.matched_rows, state.best_matches, state.status_table]
+    rows = lambda first, n, id="NULL": spark.range(first, first + n).selectExpr(
+        "id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", "9.5D AS Amount", "'Card settlement batch' AS Description", f"CAST({id} AS string) AS Transaction_ID"
+    )
+    ledger = rows(0, 30_000).union(rows(30_000, 1, "'TX0000000001'"))
+    batches = [(ledger, rows(0, 0)), (rows(0, 0), rows(50_000, 30_000)), (rows(0, 0), rows(90_000, 1, "'TX0000000001'"))]
+    expected = [{"unmatched": 30_000, "ledger_only": 1}, {"fuzzy_matched": 30_000, "ledger_only": 1}, {"fuzzy_matched": 30_000, "id_matched": 1}]
+    for number, (batch, want) in enumerate(zip(batches, expected)):
+        for part in parts:
+            part.update(*batch, number)
+        assert {r["status"]: r["count"] for r in state.status_table.current(spark).groupBy("status").count().collect()} == want
+    assert state.best_matches.current(spark).where("row_id_bank = 50000 AND score = 100").count() == 30_000
 
 
 def test_audit_findings(spark, fed):
