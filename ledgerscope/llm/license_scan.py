@@ -11,10 +11,11 @@ from others, without being much longer.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import map_slices
@@ -22,7 +23,7 @@ from ledgerscope.llm.words import ALNUM_LOWER, grams, word_hashes
 
 #: Phrases whose verbatim places are counted.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of license notices, at most 60 each, that may be quoted with small changes. Words
+#: Opening words of license notices, of any length, that may be quoted with small changes. Words
 #: after an asterisk tell the license from others and must be there.
 NOTICES = {
     "licensed under the *apache license version *2 0": "apache-2.0",
@@ -43,17 +44,21 @@ SLACK = 3
 #: that one too, as it is in no run any more.
 COVERED = 0.8
 MAY_LACK = 2
+#: Places in a template are bits of longs, so many in each.
+STEP = 62
+#: Diagonals with a smaller share of a template's runs are chance: common words of a long license.
+LEAST_VOTES = 0.02
 #: Follows the last word of every text, so that texts without any hit stay in the result.
 _END = np.int64(-1)
 
 
-def _template_runs(docs: DataFrame, phrases: Mapping[str, str], notices: Mapping[str, str]) -> DataFrame:
-    rows = [(int(_END), -1, 0, 0, 0, "", False)]
+def _template_runs(docs: DataFrame, phrases: Mapping[str, str], notices: Mapping[str, str], parts: int) -> DataFrame:
+    rows = [(int(_END), -1, 0, 0, [0] * parts, "", False)]
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
         runs = grams(word_hashes(pa.array([text]), ALNUM_LOWER)[0], RUN).view(np.int64).tolist()
-        needed = sum(1 << place for place, word in enumerate(text.split()) if word.startswith("*"))
+        needed = [sum(1 << i for i, word in enumerate(text.split()[part * STEP :][:STEP]) if word.startswith("*")) for part in range(parts)]
         rows += [(run, number, place, len(runs), needed, label, number < len(phrases)) for place, run in enumerate(runs)]
-    return docs.sparkSession.createDataFrame(rows, "run long, template int, place int, runs int, needed long, label string, verbatim boolean")
+    return docs.sparkSession.createDataFrame(rows, "run long, template int, place int, runs int, needed array<long>, label string, verbatim boolean")
 
 
 def _runs(docs: DataFrame) -> DataFrame:
@@ -80,29 +85,36 @@ def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     words. Each row of docs gives one row; other columns are ignored.
     """
     text = ["doc_id", "row"]
+    parts = -(-max((len(t.split()) for t in [*phrases, *notices]), default=1) // STEP)
+    places = [f"places_{part}" for part in range(parts)]
+    votes = sum((F.bit_count(p) for p in places), F.lit(0))
     numbered = _runs(docs).withColumn("row", F.monotonically_increasing_id())
     hits = (
         numbered.select(*text, F.posexplode("runs").alias("at", "run"))
-        .join(F.broadcast(_template_runs(docs, phrases, notices)), "run")  # a few hundred rows, whatever the input
+        .join(F.broadcast(_template_runs(docs, phrases, notices, parts)), "run")  # a row for each template word, whatever the input
         .groupBy(*text, "template", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("at").alias("last"), F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"))
+        .agg(*[F.bit_or(F.expr(f"IF(place DIV {STEP} = {part}, shiftleft(1L, place % {STEP}), 0L)")).alias(p) for part, p in enumerate(places)], F.max("at").alias("last"), F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"))
+        .where(votes >= LEAST_VOTES * F.col("runs"))
     )
     order = Window.partitionBy(*text, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(True)).cast("int")
     spans = (
         hits.withColumn("apart", apart).withColumn("span", F.sum("apart").over(order))
-        .withColumn("exact", F.col("verbatim") & (F.bit_count("places") == F.col("runs")))
+        .withColumn("exact", F.col("verbatim") & (votes == F.col("runs")))
         .groupBy(*text, "template", "span")
         .agg(
-            F.bit_or("places").alias("places"), F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"),
+            *[F.bit_or(p).alias(p) for p in places], F.first("runs").alias("runs"), F.first("needed").alias("needed"), F.first("label").alias("label"), F.first("verbatim").alias("verbatim"),
             F.min("diagonal").alias("begin"), F.max("last").alias("last"), F.sum(F.col("exact").cast("long")).alias("n_exact"),
             F.min(F.when(F.col("exact"), F.col("diagonal"))).alias("first_exact"), F.max(F.when(F.col("exact"), F.col("diagonal"))).alias("last_exact"),
         )
     )
-    covered = F.col("places").bitwiseOR(F.shiftleft("places", RUN - 1))
-    n_covered, size = F.bit_count(covered), F.col("runs") + F.lit(RUN - 1)
+    # A run covers its own word and the next, which may be the first of the next long.
+    carried = [F.lit(0), *[F.shiftrightunsigned(p, STEP - 1) for p in places]]
+    covered = [F.col(p).bitwiseOR(F.shiftleft(p, 1)).bitwiseOR(c).bitwiseAND(F.lit((1 << STEP) - 1)) for p, c in zip(places, carried)]
+    n_covered, size = sum((F.bit_count(c) for c in covered), F.lit(0)), F.col("runs") + F.lit(RUN - 1)
+    told_apart = reduce(Column.__and__, [c.bitwiseAND(F.col("needed")[part]) == F.col("needed")[part] for part, c in enumerate(covered)])
     share = n_covered / size
-    enough = (n_covered >= F.least(COVERED * size, size - MAY_LACK)) & (covered.bitwiseAND(F.col("needed")) == F.col("needed"))
+    enough = (n_covered >= F.least(COVERED * size, size - MAY_LACK)) & told_apart
     short = F.col("last") - F.col("begin") < 1.5 * F.col("runs") + SLACK
     found = (F.col("n_exact") > 0) | (~F.col("verbatim") & enough & short)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
