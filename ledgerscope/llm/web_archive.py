@@ -23,7 +23,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import stored
@@ -91,10 +91,13 @@ class _Writer:
         return self.uri, self.at - len(member), len(member)
 
 
+def _payload() -> Column:
+    return F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+
+
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """page_id and refers_to of every page whose payload a larger page_id has too."""
-    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    digests = stored(pages.where("page_id IS NOT NULL").select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= least_bytes))
+    """page_id, digest and refers_to of every page whose payload a larger page_id has too."""
+    digests = stored(pages.where("page_id IS NOT NULL").select("page_id", F.sha1(_payload()).alias("digest"), F.octet_length(_payload()).alias("bytes")).where(F.col("bytes") >= least_bytes))
     last = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
     return digests.join(last, ["digest", "bytes"]).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
@@ -104,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     directory.
 
     Null html is an empty payload. Payloads of fewer than least_bytes are always kept, as are
-    those of rows without a page_id. Rows that repeat are written each by itself.
+    those of rows without a page_id. Rows that repeat, or share a page_id, are written each by itself.
     """
     ship_code(pages.sparkSession)
 
@@ -115,9 +118,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
             for row in batch.to_pylist():
                 out = out or _Writer(f"{folder}/archives", ".warc.gz")
                 payload = (row["html"] or "").encode()
-                digest = hashlib.sha1(payload).hexdigest()
-                refers_to = row["refers_to"] if row["digest"] == digest else None
-                places.append((url_key(row["url"]), row["page_id"], *out.add(record(row["page_id"], row["url"], payload, digest, refers_to))))
+                places.append((url_key(row["url"]), row["page_id"], *out.add(record(row["page_id"], row["url"], payload, row["digest"], row["refers_to"]))))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places, strict=True), _types(_INDEX), strict=True)] if places else [pa.array([], t) for t in _types(_INDEX)], names=_names(_INDEX))
         if out:
             out.file.close()
@@ -135,8 +136,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
         if out:
             out.file.close()
 
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    captures = stored(pages.join(revisits(pages, least_bytes), "page_id", "left").mapInArrow(write, _INDEX))
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(_payload()).alias("digest"))
+    captures = stored(pages.join(revisits(pages, least_bytes), ["page_id", "digest"], "left").mapInArrow(write, _INDEX))
     return stored(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(blocks, _DIRECTORY))
 
 

@@ -232,6 +232,14 @@ def test_vectors_are_compared_within_their_length(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20), 21: (0, 21)}
 
 
+def test_pages_sharing_an_id_are_archived_each_by_itself(spark, tmp_path):
+    a, b = "a" * 1000, "b" * 1000
+    rows = [(1, "http://x.example/", a), (1, "http://x.example/", b), (2, "http://y.example/", a), (3, "http://z.example/", b)]
+    directory = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}")
+    found = sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in read_archives(directory).collect())
+    assert found == [(1, "revisit", 2), (1, "revisit", 3), (2, "response", 0), (3, "response", 0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 60
     rows = [(1, "http://b.example/x?q=1", html), (2, "https://B.example:80/X?q=1", html), (3, None, html), (4, "::", None), (5, "http://a.example/", "small"), (6, "http://a.example/", "small"), (None, "http://a.example/n", html)]
