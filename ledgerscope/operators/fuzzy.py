@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.similarity import lcs_length, may_exceed, similarity_score, stem_bounds, token_sort_key
+from ledgerscope.operators.similar_names import deciding_names, similar_rows, times_with_similar
 from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT, band_pairs
 from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.session import ship_code
@@ -103,19 +104,8 @@ def fuzzy_candidates(
     ship_code(ledger.sparkSession)
     if by_key:
         return _key_level_candidates(ledger, bank, threshold, days, rows_per_split)
-    pairs = _window_pairs(_keyed_pool(ledger, "ledger"), _keyed_pool(bank, "bank"), days, rows_per_split)
-    same = F.col("key_ledger") == F.col("key_bank")
-    exact = pairs.filter(same).select("row_id_ledger", "row_id_bank", F.lit(100).alias("score"))
-    scored = (
-        pairs.filter(~same & may_exceed(F.col("len_ledger"), F.col("len_bank"), F.col("key_ledger"), F.col("key_bank"), threshold))
-        .withColumn("_lcs", lcs_length(F.col("key_ledger"), F.col("key_bank")))
-        .select(
-            "row_id_ledger",
-            "row_id_bank",
-            similarity_score(F.col("_lcs"), F.col("len_ledger"), F.col("len_bank")).alias("score"),
-        )
-    )
-    return exact.unionByName(scored).filter(F.col("score") > F.lit(threshold))
+    pools = (_keyed_pool(df, side).drop(f"len_{side}") for df, side in ((ledger, "ledger"), (bank, "bank")))
+    return similar_rows(*pools, threshold, days, rows_per_split)
 
 
 def fuzzy_best_match(candidates: DataFrame) -> DataFrame:
@@ -249,21 +239,6 @@ def _stored_pools(ledger: DataFrame, bank: DataFrame) -> tuple[DataFrame, DataFr
     return pools[0], pools[1]
 
 
-def linked_names(lp: DataFrame, bp: DataFrame, threshold: int = DEFAULT_THRESHOLD, days: int = DEFAULT_DAYS, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """in_ledger, name and other: the similar names of the other side for each name of the pools.
-
-    The pools have a key, its stem and a date. Names are stems where those settle that all their keys are
-    similar, and keys elsewhere. Equal keys are similar too, but not listed unless through their stems.
-    """
-    stems = similar_stems(lp, bp, threshold, days, rows_per_split).checkpoint()
-    one_by_one = _similar_keys(lp, bp, stems.filter(~F.col("must")), threshold, days, rows_per_split)
-    links = stems.filter("must").select("stem_ledger", "stem_bank").union(one_by_one.select("key_ledger", "_similar_key")).toDF("l", "b")
-    return links.select(F.inline(F.array(
-        F.struct(F.lit(True).alias("in_ledger"), F.col("l").alias("name"), F.col("b").alias("other")),
-        F.struct(F.lit(False).alias("in_ledger"), F.col("b").alias("name"), F.col("l").alias("other")),
-    )))
-
-
 def rows_with_candidates(
     ledger: DataFrame,
     bank: DataFrame,
@@ -273,34 +248,28 @@ def rows_with_candidates(
 ) -> DataFrame:
     """Every ID-less row that has a candidate, without forming the pairs.
 
-    One row per ledger row (row_id_bank null) and per bank row (row_id_ledger null). Each row
-    looks up equal and similar names of the other side in a table of the first and last time of
-    every name on every day. Names are keys, and stems where those settle that all their keys are
-    similar. Days between the ends of the row's window lie wholly inside it; on
-    its first day the name's last time decides, on its last day the name's first time. So a
+    One row per ledger row (row_id_bank null) and per bank row (row_id_ledger null). The names of
+    each day are compared, stems first and keys only where stems leave the answer open. Each name
+    then knows from or up to which time of the day its rows have a similar one in their window. So a
     description that many rows of a day share costs no more than those rows.
     """
     lp, bp = _stored_pools(ledger, bank)
     rows = lp.select(F.lit(True).alias("in_ledger"), F.col("row_id_ledger").alias("id"), F.col("Date_ledger").alias("time"), "key", "stem")
     rows = rows.union(bp.select(F.lit(False), "row_id_bank", "Date_bank", "key", "stem"))
-    names = F.explode(F.array("key", "stem"))  # no key holds a colon, every stem does
-    spans = rows.select("in_ledger", "time", names.alias("other")).groupBy((~F.col("in_ledger")).alias("in_ledger"), "other", F.to_date("time").alias("day")).agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time")
-    )
-    links = linked_names(lp, bp, threshold, days, rows_per_split)
-    named = rows.select("in_ledger", "id", "time", names.alias("name"))
-    probes = rows.select("in_ledger", "id", "time", F.col("key").alias("other")).union(named.join(links, ["in_ledger", "name"]).select("in_ledger", "id", "time", "other"))
-
-    in_ledger, time = F.col("in_ledger"), F.col("time")
-    back, ahead = F.when(in_ledger, days + 1).otherwise(days), F.when(in_ledger, days).otherwise(days + 1)
-    start, end = time - F.make_dt_interval(back), time + F.make_dt_interval(ahead)
-    inside = F.when(in_ledger, (F.col("last_time") > start) & (F.col("first_time") <= end)).otherwise(
-        (F.col("last_time") >= start) & (F.col("first_time") < end)
-    )
-    day = F.explode(F.sequence(F.date_sub(F.to_date(time), back), F.date_add(F.to_date(time), ahead))).alias("day")
-    found = probes.select("in_ledger", "id", "time", "other", day).join(spans, ["in_ledger", "other", "day"]).where(inside)
-    return found.select("in_ledger", "id").distinct().select(
-        F.when(in_ledger, F.col("id")).alias("row_id_ledger"), F.when(~in_ledger, F.col("id")).alias("row_id_bank")
+    at = ((F.hour("time") * 3600 + F.minute("time") * 60) * F.lit(1_000_000).cast("long") + (F.date_part(F.lit("SECOND"), "time") * 1_000_000).cast("long")).alias("at")
+    rows = rows.select("in_ledger", "id", F.to_date("time").alias("day"), at, "key", "stem")
+    span = F.min("at").alias("first"), F.max("at").alias("last")
+
+    stems = rows.groupBy("in_ledger", F.col("stem").alias("name"), "day").agg(*span).withColumn("open", F.lit(True))
+    by_stem = times_with_similar(stems, threshold, days, rows_per_split).checkpoint()
+    unsure = by_stem.where("may").select("in_ledger", F.col("name").alias("stem"), "day", (F.col("since") > 0).alias("open"))
+    keys = rows.groupBy("in_ledger", "key", "stem", "day").agg(*span).join(unsure, ["in_ledger", "stem", "day"]).withColumnRenamed("key", "name")
+    found = by_stem.union(times_with_similar(keys, threshold, days, rows_per_split))
+
+    names = F.explode(F.array("key", "stem")).alias("name")  # no key holds a colon, every stem does
+    matched = rows.select("in_ledger", "id", "day", "at", names).join(found, ["in_ledger", "name", "day"]).where("at >= since OR at <= until")
+    return matched.select("in_ledger", "id").distinct().select(
+        F.when(F.col("in_ledger"), F.col("id")).alias("row_id_ledger"), F.when(~F.col("in_ledger"), F.col("id")).alias("row_id_bank")
     )
 
 
@@ -334,14 +303,15 @@ def best_matches(
 ) -> DataFrame:
     """Best candidate per ledger row, highest score then lowest bank row_id, without forming pairs.
 
-    Each distinct key and time of the ledger looks up the lowest row_id that every similar key has
-    in its window (see ``lowest_in_window``).
+    Each distinct key and time of the ledger looks up the lowest row_id in its window of those similar
+    keys that can hold its best match (see ``deciding_names`` and ``lowest_in_window``).
     """
     lp, bp = _stored_pools(ledger, bank)
-    moments = lp.select("key", F.col("Date_ledger").alias("time")).distinct()
-    key_pairs = _similar_keys(lp, bp, similar_stems(lp, bp, threshold, days, rows_per_split), threshold, days, rows_per_split)
-    similar = moments.join(key_pairs.select(F.col("key_ledger").alias("key"), F.col("_similar_key").alias("other"), "score"), "key")
-    probes = moments.select("key", "time", F.col("key").alias("other"), F.lit(100).alias("score")).union(similar.select("key", "time", "other", "score"))
+    moments = lp.select("key", F.col("Date_ledger").alias("time")).distinct().withColumn("day", F.to_date("time"))
+    names = moments.select(F.col("key").alias("name"), "day").distinct()
+    others = bp.groupBy(F.col("key").alias("other"), F.to_date("Date_bank").alias("other_day")).agg(F.min("row_id_bank").alias("row"))
+    links = deciding_names(names, others, days + 1, days, threshold, True, rows_per_split).withColumnRenamed("name", "key")
+    probes = moments.join(links, ["key", "day"])
     start, end = F.col("time") - F.make_dt_interval(F.lit(days + 1)), F.col("time") + F.make_dt_interval(F.lit(days))
     asks = probes.select("other", F.struct("key", "time", "score").alias("ask"), start.alias("start"), end.alias("end")).checkpoint()
     found = lowest_in_window(asks, bp.select(F.col("key").alias("other"), F.col("Date_bank").alias("at"), F.col("row_id_bank").alias("row"))).select("ask.*", "row")

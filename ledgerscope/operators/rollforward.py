@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.similarity import token_sort_key
-from ledgerscope.operators.fuzzy import DEFAULT_DAYS, DEFAULT_THRESHOLD, linked_names, lowest_in_window, stem_of
+from ledgerscope.operators.fuzzy import DEFAULT_DAYS, DEFAULT_THRESHOLD, lowest_in_window
+from ledgerscope.operators.similar_names import deciding_names
+from ledgerscope.operators.window_join import DEFAULT_ROWS_PER_SPLIT
 from ledgerscope.plans.outputs import shared_folder
 from ledgerscope.schema import AMOUNT, DATE, DESCRIPTION, TRANSACTION_ID
 from ledgerscope.session import ship_code
@@ -40,15 +42,19 @@ def _cleared_by_text(rows: DataFrame, threshold: int, days: int) -> DataFrame:
     key = F.coalesce(token_sort_key(F.col(DESCRIPTION)), F.lit(""))
     groups = (
         rows.where(F.col(TRANSACTION_ID).isNull()).withColumn("key", key)
-        .groupBy("in_ledger", "key", F.col(DATE).alias("time"), "opened").agg(*_sums())
-        .withColumn("stem", stem_of(F.col("key"))).checkpoint()
+        .groupBy("in_ledger", "key", F.col(DATE).alias("time"), "opened").agg(*_sums()).checkpoint()
     )
     usable = groups.where("key <> '' AND time IS NOT NULL")
-    lp, bp = (usable.where(F.col("in_ledger") == here).select("key", "stem", F.col("time").alias(f"Date_{side}")) for here, side in ((True, "ledger"), (False, "bank")))
-    names = F.explode(F.array("key", "stem"))
-    moments = usable.select("in_ledger", "key", "stem", "time").distinct()
-    similar = moments.select("in_ledger", "key", "time", names.alias("name")).join(linked_names(lp, bp, threshold, days), ["in_ledger", "name"])
-    probes = moments.select("in_ledger", "key", "time", F.col("key").alias("other")).union(similar.select("in_ledger", "key", "time", "other"))
+    moments = usable.select("in_ledger", "key", "time").distinct().withColumn("day", F.to_date("time"))
+    first = usable.groupBy("in_ledger", F.col("key").alias("other"), F.to_date("time").alias("other_day")).agg(F.min("opened").cast("long").alias("row"))
+    links = [
+        deciding_names(
+            moments.where(F.col("in_ledger") == here).select(F.col("key").alias("name"), "day").distinct(), first.where(F.col("in_ledger") != here),
+            back, ahead, threshold, False, DEFAULT_ROWS_PER_SPLIT,
+        ).select(F.lit(here).alias("in_ledger"), F.col("name").alias("key"), "day", "other")
+        for here, back, ahead in ((True, days + 1, days), (False, days, days + 1))
+    ]
+    probes = moments.join(links[0].union(links[1]), ["in_ledger", "key", "day"])
 
     in_ledger, time = F.col("in_ledger"), F.col("time")
     tick = F.expr("INTERVAL '0.000001' SECOND")  # the window is open at one end, at which end depends on the side
@@ -57,7 +63,7 @@ def _cleared_by_text(rows: DataFrame, threshold: int, days: int) -> DataFrame:
         F.struct(~in_ledger, "other").alias("other"), F.struct("in_ledger", "key", "time").alias("ask"),
         F.when(in_ledger, time - more).otherwise(time - reach - tick).alias("start"), F.when(in_ledger, time + reach).otherwise(time + more - tick).alias("end"),
     ).checkpoint()
-    loaded = usable.select("in_ledger", names.alias("name"), "time", "opened")
+    loaded = usable.select("in_ledger", F.col("key").alias("name"), "time", "opened")
     found = lowest_in_window(asks, loaded.select(F.struct("in_ledger", "name").alias("other"), F.col("time").alias("at"), F.col("opened").cast("long").alias("row")))
     cleared = found.groupBy("ask").agg(F.min("row").cast("int").alias("cleared")).select("ask.*", "cleared")
     return groups.join(cleared, ["in_ledger", "key", "time"], "left").select("in_ledger", "opened", "cleared", "n", "total")

@@ -26,9 +26,13 @@ def _day(ts_col: str) -> F.Column:
     return F.unix_date(F.to_date(F.col(ts_col)))
 
 
-def _slice_rows(rows_per_split: int, others: str) -> F.Column:
+def _slice_rows(rows_per_split: int, others: str, most: int | None) -> F.Column:
     """Rows in a slice that meets one of the other side: more where that side has only few rows."""
-    return F.floor(F.lit(rows_per_split * rows_per_split) / F.least(F.col(others), F.lit(rows_per_split)))
+    rows = F.floor(F.lit(rows_per_split * rows_per_split) / F.least(F.col(others), F.lit(rows_per_split)))
+    return F.least(rows, F.lit(most)) if most else rows
+
+
+SLICE = ["_probe_day", "_l_slice", "_r_slice"]
 
 
 def band_pairs(
@@ -52,6 +56,37 @@ def band_pairs(
     ``equal=(left_col, right_col)`` only pairs with equal, non-null values in those columns
     are produced, and hot groups are counted and sliced per (value, day).
     """
+    l_sliced, r_sliced = band_slices(
+        left, right, left_key=left_key, right_key=right_key, left_time=left_time, right_time=right_time,
+        before_days=before_days, after_days=after_days, rows_per_split=rows_per_split, equal=equal,
+    )
+    eq = ["_eq"] if equal is not None else []
+    pairs = l_sliced.join(r_sliced, [*eq, *SLICE], "inner")
+    in_window = (
+        F.col(left_time) >= F.col(right_time) - F.make_dt_interval(F.lit(before_days))
+    ) & (F.col(left_time) < F.col(right_time) + F.make_dt_interval(F.lit(after_days)))
+    return pairs.filter(in_window).drop(*eq, *SLICE)
+
+
+def band_slices(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_key: str,
+    right_key: str,
+    left_time: str,
+    right_time: str,
+    before_days: int,
+    after_days: int,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    equal: tuple[str, str] | None = None,
+    most_rows: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt into slices (the columns ``SLICE``), in which every pair of near days meets once.
+
+    Each slice has one day of the right side, and rows of all days near it of the left. With ``most_rows``
+    no slice holds many more rows than that of either side, for callers that keep slices in memory.
+    """
     if rows_per_split < 1:
         raise ValueError("rows_per_split must be at least 1")
     eq: list[str] = []
@@ -74,25 +109,21 @@ def band_pairs(
         .select(
             *eq,
             "_probe_day",
-            F.ceil(F.col("_l_rows") / _slice_rows(rows_per_split, "_r_rows")).cast("int").alias("_l_slices"),
-            F.ceil(F.col("_r_rows") / _slice_rows(rows_per_split, "_l_rows")).cast("int").alias("_r_slices"),
+            F.ceil(F.col("_l_rows") / _slice_rows(rows_per_split, "_r_rows", most_rows)).cast("int").alias("_l_slices"),
+            F.ceil(F.col("_r_rows") / _slice_rows(rows_per_split, "_l_rows", most_rows)).cast("int").alias("_r_slices"),
         )
     )
 
     l_salted = (
         l_rows.join(slices, [*eq, "_probe_day"], "inner")
-        .withColumn("_l_slice", F.pmod(F.xxhash64(F.col(left_key), F.col("_probe_day")), F.col("_l_slices")))
+        .withColumn("_l_slice", F.pmod(F.xxhash64(F.col(left_key), F.col("_probe_day")), F.col("_l_slices")).cast("int"))
         .withColumn("_r_slice", F.explode(F.sequence(F.lit(0), F.col("_r_slices") - 1)))
         .drop("_l_slices", "_r_slices")
     )
     r_salted = (
         r_rows.join(slices, [*eq, "_probe_day"], "inner")
-        .withColumn("_r_slice", F.pmod(F.xxhash64(F.col(right_key)), F.col("_r_slices")))
+        .withColumn("_r_slice", F.pmod(F.xxhash64(F.col(right_key)), F.col("_r_slices")).cast("int"))
         .withColumn("_l_slice", F.explode(F.sequence(F.lit(0), F.col("_l_slices") - 1)))
         .drop("_l_slices", "_r_slices")
     )
-    pairs = l_salted.join(r_salted, [*eq, "_probe_day", "_l_slice", "_r_slice"], "inner")
-    in_window = (
-        F.col(left_time) >= F.col(right_time) - F.make_dt_interval(F.lit(before_days))
-    ) & (F.col(left_time) < F.col(right_time) + F.make_dt_interval(F.lit(after_days)))
-    return pairs.filter(in_window).drop(*eq, "_probe_day", "_l_slice", "_r_slice")
+    return l_salted, r_salted

@@ -136,6 +136,30 @@ def test_descriptions_are_compared_through_their_stems(spark):
     assert fuzzy.rows_with_candidates(*kestrel).count() == sum(df.count() for df in kestrel)
 
 
+def test_array_comparison_finds_every_similar_pair():
+    import random
+
+    from ledgerscope.functions.pairwise import Texts, similar_texts
+
+    rnd = random.Random(3)
+    text = lambda: "".join(rnd.choice("aab cdé漢") for _ in range(rnd.choice([0, 1, 3, 7, 20, 63, 64, 65, 70])))
+    one, other = [text() for _ in range(80)], [text() for _ in range(60)]
+    other += one[:10] + [t[1:] + "a" for t in one]
+    for threshold in (50, 80):
+        want = {(i, j, s) for i, a in enumerate(one) for j, b in enumerate(other) if (s := score(a, b)) > threshold}
+        got = [pair for found in similar_texts(Texts(one), Texts(other), threshold) for pair in zip(*(x.tolist() for x in found))]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_many_different_names_on_one_day_are_compared(spark):
+    """20,000 names of random letters a side make 400 million pairs; each has one similar name, a letter longer."""
+    name = "translate(substr(sha2(CAST(id AS string), 256), 1, 30), '0123456789', 'ghijklmnop')"
+    rows = lambda text: spark.range(20_000).selectExpr("id AS row_id", "timestamp_ntz'2023-05-10 10:00:00' AS Date", f"{text} AS Description", "CAST(NULL AS string) AS Transaction_ID")
+    ledger, bank = rows(name), rows(f"concat({name}, 'x')")
+    assert fuzzy.rows_with_candidates(ledger, bank).count() == 40_000
+    assert fuzzy.best_matches(ledger, bank).where("row_id_ledger = row_id_bank AND score = 98").count() == 20_000
+
+
 def test_stem_bounds_hold_for_all_digits(spark):
     import random
 
