@@ -280,3 +280,11 @@ def test_repeated_bookings_form_no_pairs(spark):
     )
     found = rebooked.double_bookings(rows, rows.limit(0))
     assert found.count() == 49_999 and found.where("original_row_id = 0 AND score = 100").count() == 49_999
+
+
+def test_only_repeated_amounts_are_kept_for_double_bookings(spark):
+    """Amounts that come back after three days at most, or on the same day."""
+    booked = [(1.0, 1), (1.0, 4), (2.0, 1), (2.0, 5), (3.0, 7), (3.0, 7), (4.0, 9)]
+    rows = spark.createDataFrame([(value, dt.date(2024, 1, day)) for value, day in booked], "value double, day date")
+    kept = rebooked._repeated(rows, ["value"], 3).collect()
+    assert sorted((r["value"], r["day"].day) for r in kept) == [(1.0, 1), (1.0, 4), (3.0, 7)]
