@@ -352,7 +352,7 @@ def approx_fuzzy_candidates(
 ) -> DataFrame:
     """Candidate pairs for callers that accept a small share of misses.
 
-    Distinct keys are compared, which misses none. Blocking on a fixed number of rare tokens
+    The exact comparison is used, which misses none. Blocking on a fixed number of rare tokens
     was no faster and could not promise any share of the pairs.
     """
-    return fuzzy_candidates(ledger, bank, threshold, days, rows_per_split, by_key=True)
+    return fuzzy_candidates(ledger, bank, threshold, days, rows_per_split)
