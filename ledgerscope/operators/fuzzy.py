@@ -4,12 +4,11 @@ Rows without a transaction ID cannot be reconciled by ID. A ledger row and a ban
 ID-less, are a candidate pair when ledger Date minus bank Date lies in [-days, days + 1) and
 their word-order-insensitive description score is above the threshold. Amounts play no part.
 
-Descriptions are compared through an index on their stems, the keys without their digits. The
-stems of two descriptions bound their score from both sides whatever the digits are. So all
-invoices to one name, say, are compared with those of another name once, and their own texts are
-scored only if the stems leave the answer open or the score itself is asked for. Text comparisons
-are ordered cheapest first: length, then banded Levenshtein distance, which never rejects a true
-pair, and only then the exact LCS in an Arrow-batched pandas UDF.
+Tasks compare the descriptions of near days slice by slice (see ``ledgerscope.operators.similar_names``).
+Whether a row has any candidate is answered through stems first, the keys without their digits. The
+stems of two descriptions bound their score from both sides whatever the digits are. So invoices that
+differ only in their numbers are compared once a name, and their own texts only if the stems leave the
+answer open.
 """
 
 from __future__ import annotations
