@@ -10,14 +10,16 @@ data, against other tokens with digits, and their threshold is calibrated on hel
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import map_slices, stored
@@ -46,6 +48,9 @@ _OTHER = re.compile(r"(?<!\S)\S*[0-9]\S*(?!\S)")
 _HINTS = re.compile(r"mail|phone|tel|call|contact|mobile|fax|account|iban|card|ssn|reach|address", re.IGNORECASE)
 FEATURES = ("length", "digits", "letters", "separators", "dots", "at", "groups", "longest group", "hint before", "colon before", "capitals")
 
+#: Different examples that a task counts before it passes them on.
+MOST_COUNTED = 100_000
+
 _CANDIDATES = "array<struct<start: int, end: int, features: array<double>>>"
 
 
@@ -144,62 +149,55 @@ def score(model: GBTClassificationModel, values: Column) -> Column:
     return reduce(Column.__add__, [_tree_score(t._java_obj.rootNode(), values) * F.lit(w) for t, w in zip(model.trees, model.treeWeights, strict=True)])
 
 
-def sample_examples(docs: DataFrame, size: int) -> DataFrame:
-    """At most size examples of each label from all of docs: label, doc, features, and weight, the
-    number of examples that each stands for.
+def examples(docs: DataFrame) -> DataFrame:
+    """All examples of docs, equal ones counted: label, held, features, and weight, their number.
 
-    Examples fall into size places by a hash, and each place keeps the one with the least hash. So
-    tasks and their results stay small, however many examples there are.
+    The examples of about every fourth document are held out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple[int, int], dict] = {}
+        found: Counter[tuple[int, bool, tuple[float, ...]]] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            labels, held, values = zip(*found) if found else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((labels, held, values, found.values()), schema.types, strict=True)], schema=schema)
+
         for part in (part for batch in batches for part in slices(batch, "text")):
-            for text, doc in zip(_likely(part), part["doc"].to_pylist(), strict=True):
-                for label, span in labelled(text) if text else []:
-                    draw = (doc ^ (span.start + 1) * 0x9E3779B97F4A7C15) * 0xBF58476D1CE4E5B9 % (1 << 64) >> 8
-                    old = kept.get((label, draw % size))
-                    weight = old["weight"] + 1 if old else 1
-                    if old and old["draw"] <= draw:
-                        old["weight"] = weight
-                    else:
-                        kept[label, draw % size] = {"label": label, "place": draw % size, "weight": weight, "draw": draw, "doc": doc, "features": features(text, span.start, span.end)}
-        if kept:
-            yield from pa.Table.from_pylist(list(kept.values()), schema).to_batches(max_chunksize=10_000)
-
-    whole = pa.int64()
-    schema = pa.schema([("label", whole), ("place", whole), ("weight", whole), ("draw", whole), ("doc", whole), ("features", pa.list_(pa.float64()))])
+            for text, held in zip(_likely(part), part["held"].to_pylist(), strict=True):
+                found.update((label, held, tuple(features(text, s.start, s.end))) for label, s in (labelled(text) if text else []))
+            if len(found) >= MOST_COUNTED:
+                yield counted()
+                found.clear()
+        yield counted()
+
+    schema = pa.schema([("label", pa.float64()), ("held", pa.bool_()), ("features", pa.list_(pa.float64())), ("weight", pa.float64())])
     ship_code(docs.sparkSession)
     return (
-        docs.select("text", F.xxhash64("doc_id", "text").alias("doc"))
-        .mapInArrow(run, "label long, place long, weight long, draw long, doc long, features array<double>")
-        .groupBy("label", "place").agg(F.sum("weight").cast("double").alias("weight"), F.min(F.struct("draw", "doc", "features")).alias("example"))
-        .select(F.col("label").cast("double").alias("label"), "weight", "example.doc", "example.features")
+        docs.select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(4)) == 0).alias("held"))
+        .mapInArrow(run, "label double, held boolean, features array<double>, weight double")
+        .groupBy("label", "held", "features").agg(F.sum("weight").alias("weight"))
     )
 
 
-def fit(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> tuple[GBTClassificationModel, float] | None:
+def fit(docs: DataFrame, precision: float = 0.99) -> tuple[GBTClassificationModel, float] | None:
     """Trees and their threshold, or None if docs lack examples of either kind.
 
-    At most sample examples of each kind are drawn from all documents. Those of every fourth
-    document are held out. The threshold is the least score from which on the held-out examples
-    have the given precision.
+    The trees learn from all examples of docs but those held out. The threshold is the least score
+    from which on the held-out examples have the given precision.
     """
-    turn = F.dense_rank().over(Window.partitionBy("label").orderBy("doc")) - 1  # at most sample rows each
-    examples = stored(
-        sample_examples(docs, sample)
-        .select("label", "weight", F.pmod(turn, F.lit(4)).alias("part"), array_to_vector("features").alias("features"))
-        .coalesce(1)
-    )
-    kinds = lambda rows: rows.agg(F.countDistinct("label")).first()[0]
-    if kinds(examples) < 2:
+    known = stored(examples(docs).select("label", "held", "weight", array_to_vector("features").alias("features")))
+    sizes = {(r["held"], r["label"]): r["count"] for r in known.groupBy("held", "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
         return None
-    learned = examples.where("part > 0")
-    if kinds(learned) < 2:  # a single document has all examples of a kind
-        learned = examples
-    model = GBTClassifier(maxIter=10, maxDepth=3, maxBins=32, seed=1, weightCol="weight").fit(learned)
-    held = examples.where("part = 0").select("label", "weight", score(model, vector_to_array("features")).alias("score"))
-    reached = held.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect()  # a row for each combination of leaves
+
+    def part(held: bool) -> DataFrame:
+        """The examples held out or not; all of them where either kind is missing there."""
+        return known.where(F.col("held") == held) if {(held, 0.0), (held, 1.0)} <= sizes.keys() else known
+
+    bins = max(32, isqrt(sum(sizes.values())) + 1)  # the trees look for splits in as many rows as the square of their bins
+    model = GBTClassifier(maxIter=10, maxDepth=3, maxBins=bins, seed=1, weightCol="weight").fit(part(False))
+    scored = part(True).select("label", "weight", score(model, vector_to_array("features")).alias("score"))
+    reached = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect()  # a row for each combination of leaves
     right = total = 0
     threshold = None
     for row in reached:
@@ -209,14 +207,14 @@ def fit(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> tuple
     return None if threshold is None else (model, threshold)
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every row of docs (doc_id, text): counts per fixed format, the digest
     of those spans and all spans, those that the trees accept included.
 
     A null or empty text has none. Repeated rows are scanned each by itself, and other columns
     are ignored.
     """
-    fitted = fit(docs, sample)
+    fitted = fit(docs)
     found = _scan(docs)
     spans = F.col("fixed")
     if fitted:
