@@ -47,16 +47,21 @@ def _with_beginnings(rows: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file, the block it is read in, and a number that grows within the block."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"),
+        "value", F.col("value").isin("", "\r").alias("blank"),
+    )
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """file, place (grows in reading order) and fields of every record, the header included.
 
     A closing quote that is missing makes one record of the rest of the file.
     """
-    text = F.col("value")
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"),
-        "value", text.rlike(_OPENS).alias("out_ends"), text.rlike(_STAYS_OPEN).alias("in_ends"), text.isin("", "\r").alias("blank"),
-    )
+    text, quotes = F.col("value"), F.col("value").contains('"')
+    lines = _lines(spark, path).withColumns({"out_ends": quotes & text.rlike(_OPENS), "in_ends": ~quotes | text.rlike(_STAYS_OPEN)})
     order = Window.partitionBy("file", "block").orderBy("line")
     lines = _with_beginnings(lines, order)
     cases = ("out", "in")
@@ -84,24 +89,37 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     whole = placed.where("NOT begins AND NOT ends").select("file", "place", "value")
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     joined = placed.where("begins OR ends").groupBy("file", "place").agg(F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"))
-    return whole.union(joined).select("file", "place", _fields(F.regexp_replace("value", "\r\\z", "")).alias("fields"))
+    return whole.union(joined).select("file", "place", _fields(F.col("value")).alias("fields"))
 
 
 def _fields(record: Column) -> Column:
     """The record's fields without the quotes around them."""
+    record = F.left(record, F.length(record) - record.endswith("\r").cast("int"))
     found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.transform(found, lambda f: F.when(f.startswith('"') & f.endswith('"'), inner(f)).otherwise(f))
+    unquoted = F.transform(found, lambda f: F.when(f.startswith('"') & f.endswith('"'), inner(f)).otherwise(f))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ",", -1))
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    return records.groupBy("file").agg(F.min_by("fields", "place").alias("header"))
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """file and header, the fields of each file's first record.
+
+    That is its first line with text, for which no other record has to be split. Only if such a
+    line ends inside a quoted field are the files' records needed.
+    """
+    lines = _lines(spark, path).where(~F.col("blank"))
+    first_of_block = lines.groupBy("file", "block").agg(F.min("line").alias("line"))
+    first = first_of_block.groupBy("file").agg(F.min(F.struct("block", "line")).alias("first")).select("file", "first.*")
+    first = lines.join(first, ["file", "block", "line"])
+    if first.where(F.col("value").rlike(_OPENS)).isEmpty():
+        return first.select("file", _fields(F.col("value")).alias("header"))
+    return _records(spark, path).groupBy("file").agg(F.min_by("fields", "place").alias("header"))
 
 
 def missing_columns(spark: SparkSession, path: str) -> DataFrame:
     """file and column_name of every required column that a file's header lacks."""
     required = F.array(*[F.lit(c) for c in TRANSACTION_COLUMNS])
-    return _headers(_records(spark, path)).select("file", F.explode(F.array_except(required, "header")).alias("column_name"))
+    return _headers(spark, path).select("file", F.explode(F.array_except(required, "header")).alias("column_name"))
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -110,17 +128,16 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     Values that are missing or do not parse are null. Files without a row_id column number
     their rows in reading order. A header line repeated among the rows is no row.
     """
-    records = _records(spark, path)
-    rows = records.join(_headers(records), "file").where(~F.col("fields").eqNullSafe(F.col("header")))
-
-    def text(column: str) -> F.Column:
-        place = F.array_position("header", F.lit(column)).cast("int")
-        return null_if_missing(F.when(place > 0, F.try_element_at("fields", place)))
-
-    return rows.select(
-        F.coalesce(text(ROW_ID).try_cast("long"), F.col("place")).alias(ROW_ID),
-        parse_date(text("Date")).alias("Date"),
-        parse_amount(text("Amount")).alias("Amount"),
-        text("Description").alias("Description"),
-        text("Transaction_ID").alias("Transaction_ID"),
+    columns = (ROW_ID, *TRANSACTION_COLUMNS)
+    places = [F.nullif(F.array_position("header", F.lit(c)), F.lit(0)).cast("int").alias(f"_{c}") for c in columns]
+    rows = _records(spark, path).join(_headers(spark, path).select("file", "header", *places), "file")
+    # Texts are looked up in a step of their own, since parsing refers to each of them many times.
+    texts = rows.where(~F.col("fields").eqNullSafe(F.col("header"))).select("place", *[F.try_element_at("fields", f"_{c}").alias(c) for c in columns])
+    texts = texts.select("place", *[null_if_missing(F.col(c)).alias(c) for c in columns])
+    return texts.select(
+        F.coalesce(F.col(ROW_ID).try_cast("long"), F.col("place")).alias(ROW_ID),
+        parse_date(F.col("Date")).alias("Date"),
+        parse_amount(F.col("Amount")).alias("Amount"),
+        "Description",
+        "Transaction_ID",
     )

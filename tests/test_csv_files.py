@@ -7,6 +7,7 @@ import pytest
 
 from ledgerscope.operators.validate import AuditGateError
 from ledgerscope.plans.loading import run_audit_from_csv_files
+from ledgerscope.sources import csv_files
 from ledgerscope.sources.csv_files import read_csv_files
 
 LEDGER = (
@@ -53,6 +54,17 @@ def test_one_file_is_read_in_many_blocks(spark, tmp_path):
     assert found == {i + more: (text or None, f"TX{i}") for i, text in rows for more in (0, 10_000)}
 
 
+def test_headers_are_read_without_splitting_other_records(spark, tmp_path):
+    """Only first lines are needed, unless one ends inside a quoted field."""
+    (tmp_path / "a.csv").write_text("\n\r\nDate,Amount,Transaction_ID\r\n" + '"x\ny",1,TX1\n' * 3)
+    assert [r["column_name"] for r in csv_files.missing_columns(spark, str(tmp_path)).collect()] == ["Description"]
+    plan = csv_files.missing_columns(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    (tmp_path / "b.csv").write_text('"My\nown",Description,Amount,Transaction_ID\n1,a,2,TX2\n')
+    lacking = csv_files.missing_columns(spark, str(tmp_path)).collect()
+    assert sorted((r["file"][-5:], r["column_name"]) for r in lacking) == [("a.csv", "Description"), ("b.csv", "Date")]
+
+
 def test_rows_without_ids_are_numbered_in_reading_order(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text("Description,Date,Amount,Transaction_ID\n" + "".join(f'"{name}\n{i}",,,\n' for i in range(30)))
