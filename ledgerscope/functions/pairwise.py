@@ -112,7 +112,8 @@ def similar_texts(a: Texts, b: Texts, threshold: int) -> Iterator[tuple[np.ndarr
         if n_held >= PAIRS_AT_ONCE:
             yield from _scored(a, b, held, threshold)
             held, n_held = [], 0
-    yield from _scored(a, b, held, threshold)
+    if held:
+        yield from _scored(a, b, held, threshold)
 
 
 def _scored(a: Texts, b: Texts, held: list, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

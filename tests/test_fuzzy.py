@@ -246,6 +246,13 @@ def test_equal_key_window_join_pairs_only_equal_values(spark):
     assert sorted((p["l"], p["r"]) for p in pairs.collect()) == [(1, 10), (2, 11)]
 
 
+def test_similar_texts_that_end_with_a_full_block():
+    from ledgerscope.functions.pairwise import PAIRS_AT_ONCE, Texts, similar_texts
+
+    some, others = Texts(["payment"] * 256), Texts(["payments"] * (PAIRS_AT_ONCE // 256))
+    assert sum(len(i) for i, _, _ in similar_texts(some, others, 80)) == PAIRS_AT_ONCE
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_key_level_plan_gives_the_exact_candidates(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
