@@ -61,11 +61,14 @@ def band_pairs(
         before_days=before_days, after_days=after_days, rows_per_split=rows_per_split, equal=equal,
     )
     eq = ["_eq"] if equal is not None else []
-    pairs = l_sliced.join(r_sliced, [*eq, *SLICE], "inner")
-    in_window = (
-        F.col(left_time) >= F.col(right_time) - F.make_dt_interval(F.lit(before_days))
-    ) & (F.col(left_time) < F.col(right_time) + F.make_dt_interval(F.lit(after_days)))
-    return pairs.filter(in_window).drop(*eq, *SLICE)
+    # The window's bounds are computed once a row; adding an interval to a time takes longer than all else a pair needs.
+    bounds = {
+        "_from": F.col(right_time) - F.make_dt_interval(F.lit(before_days)),
+        "_until": F.col(right_time) + F.make_dt_interval(F.lit(after_days)),
+    }
+    pairs = l_sliced.join(r_sliced.withColumns(bounds), [*eq, *SLICE], "inner")
+    in_window = (F.col(left_time) >= F.col("_from")) & (F.col(left_time) < F.col("_until"))
+    return pairs.filter(in_window).drop(*eq, *SLICE, *bounds)
 
 
 def band_slices(

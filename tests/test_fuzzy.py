@@ -230,6 +230,17 @@ def test_approximate_candidates_keep_their_promise(spark, data_root, folder):
     assert len(approx) >= 0.99 * len(exact)
 
 
+def test_pairs_are_tested_without_adding_intervals(spark):
+    """Window bounds are columns of the rows, since adding an interval for every pair takes most of the time."""
+    days = [(day, dt.datetime(2023, 5, day), None) for day in range(1, 6)]
+    ledger, bank = (spark.createDataFrame(days, "row_id long, Date timestamp_ntz, Transaction_ID string").repartition(2) for _ in range(2))
+    pairs = fuzzy.date_window_pairs(ledger, bank)
+    assert pairs.count() == 19
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    tests = [line for line in plan.splitlines() if "Date_ledger" in line and ("Join" in line or "Filter" in line) and "<" in line]
+    assert tests and not any("interval" in line.lower() for line in tests)
+
+
 def test_equal_key_window_join_pairs_only_equal_values(spark):
     left = spark.createDataFrame(
         [(1, dt.datetime(2024, 1, 1), "a"), (2, dt.datetime(2024, 1, 1), "b"), (3, dt.datetime(2024, 1, 1), None)],
